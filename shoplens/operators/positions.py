@@ -89,3 +89,48 @@ def global_tiles(
     """Cut all rows, in the given total order, into ``tiles`` equal-count tiles."""
     ranked = global_positions(df, order, position="_pos", total="_cnt", partitions=partitions)
     return ranked.withColumn(tile, tile_of(F.col("_pos"), F.col("_cnt"), tiles)).drop("_pos", "_cnt")
+
+
+def global_running_total(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    *,
+    position: str = "position",
+    running: str = "running",
+    grand: str = "grand",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``position`` 1..N, the running sum of ``value`` in that order, and the ``grand`` total.
+
+    Each range partition sums its own rows in order; a small table of
+    per-partition counts and sums supplies what comes before it. Null values
+    add nothing.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+        .withColumn("_row", F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS))
+        .drop("_mid")
+    )
+    numbered = reliable_checkpoint(numbered)
+    within = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = numbered.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    sums = numbered.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum(value), F.lit(0)).alias("_s")
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off_s"),
+        F.sum("_s").over(Window.partitionBy()).alias(grand),
+    )
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(position, F.col("_off_n") + F.col("_row") + F.lit(1)).withColumn(
+        running, F.col("_off_s") + F.col("_local")
+    ).drop("_part", "_row", "_local", "_off_n", "_off_s")
