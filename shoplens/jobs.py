@@ -10,9 +10,15 @@ under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.plans import analyses, facts
-from shoplens.sources import commerce
+from shoplens.functions.labels import utc_day
+
+from shoplens.plans import analyses, customers, facts, quality, returns, status, trends
+from shoplens.sources import commerce, versioned
+from shoplens.sources.storage import job_folder
+from shoplens.streaming import jobs as streams
+from shoplens.tables import SCHEMAS
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -87,3 +93,232 @@ def revenue_by_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return facts.customer_cohorts(_tables(spark, folder))
+
+
+# --- customers ----------------------------------------------------------------------
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_rfm_scores(_tables(spark, folder))
+
+
+def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchase_intervals(_tables(spark, folder))
+
+
+def signup_conversion_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.signup_conversion_by_month(_tables(spark, folder))
+
+
+def cross_border_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cross_border_orders(_tables(spark, folder))
+
+
+def lapsed_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.lapsed_buyers(_tables(spark, folder))
+
+
+def top_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.top_customers_per_country(_tables(spark, folder))
+
+
+def customer_ltv_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_ltv_quartile(_tables(spark, folder))
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_360(_tables(spark, folder))
+
+
+def revenue_pareto_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.revenue_pareto_cutoff(_tables(spark, folder))
+
+
+# --- data quality -------------------------------------------------------------------
+
+
+def validate_commerce_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_commerce_tables(_tables(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_keys(_tables(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(_tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(_tables(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_domains(_tables(spark, folder))
+
+
+def check_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_returns(_tables(spark, folder))
+
+
+def check_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_dates(_tables(spark, folder))
+
+
+def duplicate_accounts_by_email(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_accounts_by_email(_tables(spark, folder))
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes clean and quarantined lines to a fresh job folder; returns counts per reason."""
+    return quality.quarantine_invalid_rows(_tables(spark, folder), job_folder(spark, "quarantine_invalid_rows"))
+
+
+def dedupe_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the deduplicated lines table to a fresh job folder and returns it as stored."""
+    out = job_folder(spark, "dedupe_order_items") + "/order_items"
+    quality.dedupe_order_items(_tables(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# --- sales trends, returns, status log ------------------------------------------------
+
+
+def country_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.country_monthly_revenue(_tables(spark, folder))
+
+
+def category_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.category_yoy_growth(_tables(spark, folder))
+
+
+def price_realisation_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.price_realisation_by_category(_tables(spark, folder))
+
+
+def order_status_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.order_status_mix_by_month(_tables(spark, folder))
+
+
+def cohort_retention_by_offset(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.cohort_retention_by_offset(_tables(spark, folder))
+
+
+def return_reasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.return_reasons_by_category(_tables(spark, folder))
+
+
+def return_lag_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.return_lag_by_category(_tables(spark, folder))
+
+
+def status_snapshot_vs_log(spark: SparkSession, folder: str) -> DataFrame:
+    return status.status_snapshot_vs_log(_tables(spark, folder))
+
+
+def stale_processing_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return status.stale_processing_orders(_tables(spark, folder))
+
+
+def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    return status.order_fulfilment_times(_tables(spark, folder))
+
+
+# --- loading, writing, exporting -------------------------------------------------------
+
+
+def load_commerce_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the six tables under their declared schemas, registers them for SQL, counts rows."""
+    commerce.load_tables(spark, folder, register=True)
+    return commerce.row_counts({name: spark.table(name) for name in commerce.SCHEMAS})
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return commerce.table_row_counts(_tables(spark, folder))
+
+
+def write_commerce_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-loads the six tables into a fresh job folder; returns rows written per table."""
+    return commerce.write_tables(_tables(spark, folder), job_folder(spark, "write_commerce_tables"))
+
+
+def export_report_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the ten analyses as JSON under a fresh job folder; returns rows per report."""
+    t = _tables(spark, folder)
+    reports = {name: (lambda fn=fn: fn(t)) for name, fn in analyses.ANALYSES.items()}
+    return commerce.export_results(reports, job_folder(spark, "export_report_results"))
+
+
+# --- merges and upserts --------------------------------------------------------------
+
+
+def apply_order_status_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the orders into a versioned table, then updates it in place from the status log.
+
+    The update is recorded under the log's folder, so running it again changes nothing.
+    """
+    t = _tables(spark, folder)
+    target = job_folder(spark, "apply_order_status_updates") + "/orders"
+    versioned.commit(spark, target, t.orders.withColumn("status_changed_at", F.lit(None).cast("timestamp")))
+    log = status.events(t)
+
+    def change(current: DataFrame) -> DataFrame:
+        return status.apply_status_updates(current.drop("status_changed_at"), log)
+
+    note = "status_log:" + folder
+    versioned.update_in_place(spark, target, change, note)
+    return versioned.update_in_place(spark, target, change, note)
+
+
+def incremental_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the orders one order date at a time into a versioned table, merging by order_id.
+
+    Increments are applied oldest date first in batches of 30 dates; a rerun
+    finds every increment committed and changes nothing.
+    """
+    t = _tables(spark, folder)
+    target = job_folder(spark, "incremental_orders_upsert") + "/orders"
+    updates = t.orders.withColumn("increment", F.col("order_date").cast("string"))
+    # one id per calendar day: bounded by the length of the data period
+    dates = [r.increment for r in updates.select("increment").distinct().orderBy("increment").collect()]
+    versioned.upsert_increments(spark, target, updates, dates, "order_id", batch_size=30)
+    return versioned.upsert_increments(spark, target, updates, dates, "order_id", batch_size=30)
+
+
+# --- streams ------------------------------------------------------------------------------
+
+
+def stream_order_items_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    base = job_folder(spark, "stream_order_items_dedup")
+    return streams.order_items_dedup(spark, folder, base + "/order_items", base + "/checkpoint")
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    base = job_folder(spark, "stream_monthly_revenue")
+    orders = commerce.read_table(spark, folder, "shop_orders")
+    return streams.monthly_revenue(spark, folder, orders, base + "/result", base + "/checkpoint")
+
+
+def stream_current_order_status(spark: SparkSession, folder: str) -> DataFrame:
+    base = job_folder(spark, "stream_current_order_status")
+    return streams.current_order_status(spark, folder, base + "/result", base + "/checkpoint")
+
+
+def stream_daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    base = job_folder(spark, "stream_daily_status_counts")
+    return streams.daily_status_counts(spark, folder, base + "/result", base + "/checkpoint")
+
+
+def stream_late_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and status: events counted on time and events diverted to quarantine."""
+    base = job_folder(spark, "stream_late_event_quarantine")
+    counts, quarantine = streams.late_event_quarantine(spark, folder, base + "/result", base + "/checkpoint")
+    late = quarantine.groupBy(utc_day("changed_at").alias("day"), "status").agg(
+        F.count(F.lit(1)).alias("quarantined")
+    )
+    return counts.join(late, ["day", "status"], "full").select(
+        "day",
+        "status",
+        F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+        F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
+    )

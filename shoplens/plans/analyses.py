@@ -183,9 +183,12 @@ def _year_range(first: int, last: int):
     )
 
 
-def _yoy(per_key: DataFrame, key: str, base_year: int, compare_year: int, value: str) -> DataFrame:
-    """Pivot revenue of two years per key and compute absolute and percentage growth."""
-    year = F.year("order_date")
+def yoy_growth(per_key: DataFrame, key: str, base_year: int, compare_year: int, value: str) -> DataFrame:
+    """Pivot ``value`` of two years per key (rows carry a ``year`` column) and add the growth.
+
+    Keys without positive base-year revenue are dropped; a missing year counts as 0.
+    """
+    year = F.col("year")
     pivot = per_key.groupBy(key).agg(
         F.coalesce(F.sum(F.when(year == base_year, F.col(value))), F.lit(0)).alias("base"),
         F.coalesce(F.sum(F.when(year == compare_year, F.col(value))), F.lit(0)).alias("cmp"),
@@ -198,17 +201,26 @@ def _yoy(per_key: DataFrame, key: str, base_year: int, compare_year: int, value:
         money(growth).alias("abs_growth"),
         pct(growth, F.col("base"), 1, num_scale=2, den_scale=2).alias("yoy_growth_pct"),
         growth.alias("growth_x"),
-    ).orderBy(F.col("growth_x").desc(), key).drop("growth_x")
+    ).orderBy(F.col("growth_x").desc(), F.col(key).asc_nulls_first()).drop("growth_x")
+
+
+def years_filter(*years: int):
+    """Orders dated in any of the given calendar years, as date ranges the scan can prune on."""
+    cond = None
+    for y in years:
+        part = _year_range(y, y)
+        cond = part if cond is None else cond | part
+    return cond
 
 
 def country_yoy_growth(t: Tables, base_year: int = 2022, compare_year: int = 2023) -> DataFrame:
     """Completed revenue per shipping country in two years, with absolute and percentage growth."""
-    years = _year_range(base_year, base_year) | _year_range(compare_year, compare_year)
+    years = years_filter(base_year, compare_year)
     orders = facts.order_revenue(t, "order_date", "shipping_country", orders_where=years)
-    per_day = orders.groupBy(F.col("shipping_country").alias("country"), "order_date").agg(
+    per_year = orders.groupBy(F.col("shipping_country").alias("country"), F.year("order_date").alias("year")).agg(
         F.sum("order_value").alias("value")
     )
-    return _yoy(per_day, "country", base_year, compare_year, "value")
+    return yoy_growth(per_year, "country", base_year, compare_year, "value")
 
 
 def repeat_buyer_share(t: Tables) -> DataFrame:
