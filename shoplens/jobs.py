@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.labels import utc_day
 
-from shoplens.plans import analyses, customers, facts, quality, returns, status, trends
-from shoplens.sources import commerce, versioned
+from shoplens.plans import analyses, approx, baskets, customers, facts, models, quality, returns, status, trends
+from shoplens.sources import commerce, generate, versioned
 from shoplens.sources.storage import job_folder
 from shoplens.streaming import jobs as streams
 from shoplens.tables import SCHEMAS
@@ -322,3 +322,74 @@ def stream_late_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("events", F.lit(0)).cast("long").alias("events"),
         F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
     )
+
+
+# --- approximate answers -------------------------------------------------------------------
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month(_tables(spark, folder))
+
+
+def approx_ltv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_ltv_quantiles(_tables(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products(_tables(spark, folder))
+
+
+def sampled_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.sampled_country_revenue(_tables(spark, folder))
+
+
+def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_cohort_retention(_tables(spark, folder))
+
+
+# --- baskets and models ----------------------------------------------------------------------
+
+
+def product_co_purchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_co_purchase_pairs(_tables(spark, folder))
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(_tables(spark, folder))
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_kmeans_segments(_tables(spark, folder))
+
+
+def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.repeat_purchase_propensity(_tables(spark, folder))
+
+
+def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.return_risk_model(_tables(spark, folder))
+
+
+# --- generation and partitioned writes ----------------------------------------------------------
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic orders for the stored customers."""
+    return generate.generate_orders(_tables(spark, folder).customers)
+
+
+def generate_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic lines for the stored orders from the stored catalog."""
+    t = _tables(spark, folder)
+    return generate.generate_order_items(t.orders, t.products)
+
+
+def generate_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic returns for the stored completed orders."""
+    return generate.generate_returns(_tables(spark, folder).orders)
+
+
+def write_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes completed sales lines partitioned by month to a fresh job folder; reports each month."""
+    out = job_folder(spark, "write_sales_by_month") + "/sales_by_month"
+    return commerce.write_sales_by_month(facts.sales_lines(_tables(spark, folder)), out)

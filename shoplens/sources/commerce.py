@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shoplens.functions.labels import month_label
 from shoplens.tables import SCHEMAS, Tables
 
 
@@ -132,3 +133,26 @@ def export_results(reports: Mapping[str, Callable[[], DataFrame]], folder: str)
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def write_sales_by_month(sales: DataFrame, folder: str) -> DataFrame:
+    """Write sales lines partitioned by order month (``month=yyyy-MM``); report each month's content.
+
+    Dynamic partition overwrite replaces only the months present in ``sales``;
+    other months already in ``folder`` stay. Returns, per stored month, the
+    distinct line ids and their exact revenue, read back from the dataset.
+    """
+    spark = sales.sparkSession
+    with_month = sales.withColumn("month", month_label("order_date"))
+    (
+        with_month.repartition("month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(folder)
+    )
+    stored = spark.read.schema(with_month.schema).parquet(folder)
+    return stored.groupBy("month").agg(
+        F.count_distinct("item_id").alias("lines"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"),
+    )
