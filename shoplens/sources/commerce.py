@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.labels import month_label
+from shoplens.sources.storage import fingerprint
 from shoplens.tables import SCHEMAS, Tables
 
 
@@ -39,15 +40,25 @@ def _check_schema(stored, table: str) -> None:
             )
 
 
+# Stored schemas already read, by dataset fingerprint: checked once until the files change.
+_STORED_SCHEMAS: dict[tuple, object] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str, fmt: str):
+    key = (fmt, fingerprint(spark, [path]))
+    if key not in _STORED_SCHEMAS:
+        # footer metadata only: no data is scanned here
+        _STORED_SCHEMAS[key] = spark.read.format(fmt).load(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one table under its declared schema, after checking the stored schema."""
     path = table_path(folder, table, fmt)
     declared = SCHEMAS[table]
     try:
         if fmt in ("parquet", "orc"):
-            # footer metadata only: no data is scanned here
-            stored = spark.read.format(fmt).load(path).schema
-            _check_schema(stored, table)
+            _check_schema(_stored_schema(spark, path, fmt), table)
             return spark.read.format(fmt).schema(declared).load(path)
         reader = spark.read.format(fmt).schema(declared)
         if fmt == "csv":

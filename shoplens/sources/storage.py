@@ -34,6 +34,31 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder (one job) and cut its lineage.
+
+    The checkpoint files survive the loss of any executor, and every later
+    use reads the same rows.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def fingerprint(spark: SparkSession, paths) -> tuple:
+    """(path, length, modification time) of each file under ``paths``, from file-system metadata.
+
+    Used to remember checks made on a dataset until its files change.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in sorted(paths):
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((p, -1, -1))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(out)
