@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.labels import date_lit
 from shoplens.operators.joins import join_dimension
+from shoplens.plans.quality import DOMAINS
+from shoplens.tables import MONEY
 
 # Return reasons the generator draws from, uniformly.
 RETURN_REASONS = ("Damaged", "Wrong item", "Changed mind", "Not as described")
@@ -40,6 +42,40 @@ def draw_int(seed: int, field: str, low: int, high: int, *keys: Column | str) ->
     return (F.lit(low) + F.floor(draw(seed, field, *keys) * F.lit(high - low + 1))).cast("long")
 
 
+def _choice(values, seed: int, field: str, key: str) -> Column:
+    options = F.array(*[F.lit(v) for v in values])
+    return F.element_at(options, draw_int(seed, field, 1, len(values), key).cast("int"))
+
+
+def generate_products(spark, n: int = 50, seed: int = 42) -> DataFrame:
+    """A catalog of ``n`` products: price 10 to 500, cost 30 to 70% of price, one of six categories."""
+    ids = spark.range(1, n + 1).withColumnRenamed("id", "product_id")
+    price_cents = draw_int(seed, "price", 1000, 50000, "product_id")
+    cost_pct = draw_int(seed, "cost_pct", 30, 70, "product_id")
+    return ids.select(
+        "product_id",
+        F.format_string("Product %d", "product_id").alias("name"),
+        _choice(DOMAINS[("shop_products", "category")], seed, "category", "product_id").alias("category"),
+        (price_cents / F.lit(100)).cast(MONEY).alias("price"),
+        F.floor(price_cents * cost_pct / F.lit(100)).cast("long").cast(MONEY).alias("_c"),
+    ).select("product_id", "name", "category", "price", (F.col("_c") / F.lit(100)).cast(MONEY).alias("cost"))
+
+
+def generate_customers(spark, n: int = 300, seed: int = 42) -> DataFrame:
+    """``n`` customers: signup 0 to 1,095 days after 2021-01-01, one of eight countries and three segments."""
+    ids = spark.range(1, n + 1).withColumnRenamed("id", "customer_id")
+    return ids.select(
+        "customer_id",
+        F.format_string("Customer %d", "customer_id").alias("name"),
+        F.format_string("cust%d@example.com", "customer_id").alias("email"),
+        _choice(DOMAINS[("shop_customers", "country")], seed, "country", "customer_id").alias("country"),
+        F.date_add(date_lit("2021-01-01"), draw_int(seed, "signup", 0, 1095, "customer_id").cast("int")).alias(
+            "signup_date"
+        ),
+        _choice(DOMAINS[("shop_customers", "segment")], seed, "segment", "customer_id").alias("segment"),
+    )
+
+
 def generate_orders(customers: DataFrame, seed: int = 42, end: str | dt.date = "2023-12-31") -> DataFrame:
     """Orders for customers with a signup date: count, date, status and shipping country."""
     base = customers.filter(F.col("signup_date").isNotNull()).select("customer_id", "signup_date", "country")

@@ -14,6 +14,7 @@ from shoplens.plans.analyses_sql import BUYERS_CTE, COUNTED_LINES_CTE
 from shoplens.plans.analyses_sql import COHORT_RETENTION
 from shoplens.sources import commerce, generate
 from shoplens.sources.commerce import load_tables
+from shoplens.tables import SCHEMAS
 
 from conftest import duck_rows
 
@@ -211,3 +212,24 @@ def test_sales_by_month_overwrites_only_present_months(spark, odd_tables, scratc
     assert set(second) == set(first)
     assert second["2022-03"][0] == 3
     assert all(second[m] == first[m] for m in first if m != "2022-03")
+
+
+def test_product_and_customer_generators(spark):
+    products = generate.generate_products(spark, n=2000)
+    stats = products.agg(
+        F.min("price").alias("lo"), F.max("price").alias("hi"),
+        F.min(F.col("cost") / F.col("price")).alias("rlo"), F.max(F.col("cost") / F.col("price")).alias("rhi"),
+        F.countDistinct("category").alias("cats"), F.countDistinct("product_id").alias("ids"),
+    ).first()
+    assert 10 <= stats.lo and stats.hi <= 500 and 0.29 <= stats.rlo and stats.rhi <= 0.701
+    assert stats.cats == 6 and stats.ids == 2000
+    assert [(f.name, f.dataType) for f in products.schema] == [(f.name, f.dataType) for f in SCHEMAS["shop_products"]]
+    customers = generate.generate_customers(spark, n=5000)
+    again = generate.generate_customers(spark, n=5000).repartition(3)
+    assert customers.exceptAll(again).count() == 0
+    span = customers.agg(F.min("signup_date"), F.max("signup_date")).first()
+    assert str(span[0]) >= "2021-01-01" and str(span[1]) <= "2024-01-01"
+    assert customers.select("segment").distinct().count() == 3 and customers.select("country").distinct().count() == 8
+    orders = generate.generate_orders(customers)
+    items = generate.generate_order_items(orders, products)
+    assert items.join(orders, "order_id", "left_anti").count() == 0
