@@ -70,13 +70,17 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
         raise TableSchemaError("%s: cannot read %s (%s)" % (table, path, exc)) from exc
 
 
-def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet", register: bool = True) -> Tables:
-    """Read the six tables from ``folder``; with ``register`` also expose each to SQL by its name."""
-    frames = {name: read_table(spark, folder, name, fmt) for name in SCHEMAS}
+def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet", register: bool = False) -> Tables:
+    """The six tables of ``folder``, each read and checked on first use.
+
+    With ``register`` all six are read now and exposed to SQL by their names.
+    """
     if register:
+        frames = {name: read_table(spark, folder, name, fmt) for name in SCHEMAS}
         for name, df in frames.items():
             df.createOrReplaceTempView(name)
-    return Tables.from_table_names(frames)
+        return Tables.from_table_names(frames)
+    return Tables(loader=lambda name: read_table(spark, folder, name, fmt))
 
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:

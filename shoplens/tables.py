@@ -7,7 +7,7 @@ under the schema declared here and refuses files whose columns differ.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -88,22 +88,74 @@ SCHEMAS: dict[str, T.StructType] = {
 COMPLETED = "completed"
 
 
-@dataclass(frozen=True)
-class Tables:
-    """The six commerce tables as lazy DataFrames, attribute name = short name."""
+# Attribute name of each stored table in a Tables bundle.
+SHORT_NAMES: dict[str, str] = {
+    "shop_customers": "customers",
+    "shop_products": "products",
+    "shop_orders": "orders",
+    "shop_order_items": "order_items",
+    "shop_returns": "returns",
+    "shop_order_status_log": "status_log",
+}
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    returns: DataFrame
-    status_log: DataFrame
+
+class Tables:
+    """The six commerce tables as lazy DataFrames, by short name (``t.orders``).
+
+    Tables are given directly or produced by ``loader(table_name)`` on first
+    use, so a job that reads two tables never opens the other four.
+    """
+
+    def __init__(
+        self,
+        customers: DataFrame | None = None,
+        products: DataFrame | None = None,
+        orders: DataFrame | None = None,
+        order_items: DataFrame | None = None,
+        returns: DataFrame | None = None,
+        status_log: DataFrame | None = None,
+        *,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        given = (customers, products, orders, order_items, returns, status_log)
+        self._frames = {name: df for name, df in zip(SCHEMAS, given) if df is not None}
+        self._loader = loader
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError("table %s was not given" % name)
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("shop_customers")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("shop_products")
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.table("shop_orders")
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self.table("shop_order_items")
+
+    @property
+    def returns(self) -> DataFrame:
+        return self.table("shop_returns")
+
+    @property
+    def status_log(self) -> DataFrame:
+        return self.table("shop_order_status_log")
 
     def by_table_name(self) -> dict[str, DataFrame]:
         """Stored table name -> DataFrame, in the order of :data:`SCHEMAS`."""
-        return dict(zip(SCHEMAS, (getattr(self, f.name) for f in fields(self))))
+        return {name: self.table(name) for name in SCHEMAS}
 
     @staticmethod
     def from_table_names(frames: dict[str, DataFrame]) -> "Tables":
-        names = [f.name for f in fields(Tables)]
-        return Tables(**{n: frames[t] for n, t in zip(names, SCHEMAS)})
+        return Tables(**{SHORT_NAMES[t]: df for t, df in frames.items()})

@@ -17,7 +17,7 @@ from conftest import duck_rows
 
 
 def test_load_registers_tables_and_counts(spark, odd):
-    t = commerce.load_tables(spark, odd)
+    t = commerce.load_tables(spark, odd, register=True)
     counts = {r.table_name: r.row_count for r in commerce.table_row_counts(t).collect()}
     for name in SCHEMAS:
         assert counts[name] == duck_rows(odd, "SELECT COUNT(*) FROM %s" % name)[0][0]
@@ -37,10 +37,12 @@ def test_load_rejects_missing_and_mistyped_columns(spark, odd, scratch_dir):
         bad + "/shop_orders.parquet"
     )
     with pytest.raises(commerce.TableSchemaError, match="shop_orders"):
-        commerce.load_tables(spark, bad)
+        commerce.load_tables(spark, bad, register=True)
+    with pytest.raises(commerce.TableSchemaError, match="shop_orders"):
+        commerce.load_tables(spark, bad).orders  # lazily loaded tables are checked on first use
     os.remove(bad + "/shop_orders.parquet")
     with pytest.raises(commerce.TableSchemaError, match="shop_orders"):
-        commerce.load_tables(spark, bad)
+        commerce.load_tables(spark, bad, register=True)
     assert commerce.load_tables(spark, scratch_dir).orders.count() == orders.count()
 
 
