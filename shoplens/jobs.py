@@ -204,6 +204,14 @@ def cohort_retention_by_offset(spark: SparkSession, folder: str) -> DataFrame:
     return trends.cohort_retention_by_offset(_tables(spark, folder))
 
 
+def category_margin_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.category_margin_by_month(_tables(spark, folder))
+
+
+def segment_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.segment_return_rates(_tables(spark, folder))
+
+
 def return_reasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return returns.return_reasons_by_category(_tables(spark, folder))
 

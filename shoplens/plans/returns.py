@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.exact import mean, pct
 from shoplens.functions.labels import reason_key
 from shoplens.operators.joins import join_dimension
+from shoplens.plans import facts
 from shoplens.tables import Tables
 
 
@@ -68,3 +69,27 @@ def return_lag_by_category(t: Tables) -> DataFrame:
         pct(F.col("within_30"), F.col("returns"), 1).alias("within_30_pct"),
         F.col("negative_lags").cast("long").alias("negative_lags"),
     ).orderBy(F.col("category").asc_nulls_first())
+
+
+def segment_return_rates(t: Tables) -> DataFrame:
+    """Share of completed orders with lines that have a return record, per buyer segment.
+
+    Orders are counted per customer before the customer join, so a customer
+    holding many orders joins as one row.
+    """
+    orders = facts.order_revenue(t, "customer_id").select("order_id", "customer_id")
+    returned = t.returns.select("order_id").distinct().withColumn("returned", F.lit(1))
+    flagged = orders.join(returned, "order_id", "left")
+    per_customer = flagged.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("returned").alias("r")
+    )
+    joined = per_customer.join(t.customers.select("customer_id", "segment"), "customer_id")
+    per_segment = joined.groupBy("segment").agg(
+        F.sum("n").alias("completed_orders"), F.sum("r").alias("returned_orders")
+    )
+    return per_segment.select(
+        "segment",
+        "completed_orders",
+        "returned_orders",
+        pct(F.col("returned_orders"), F.col("completed_orders"), 2).alias("return_rate_pct"),
+    ).orderBy(F.col("return_rate_pct").desc(), F.col("segment").asc_nulls_first())

@@ -92,3 +92,35 @@ def cohort_retention_by_offset(t: Tables, first: str = "2022-01", last: str = "2
         "active_customers",
         pct(F.col("active_customers"), F.col("cohort_size"), 1).alias("retention_pct"),
     ).orderBy("cohort_month", "month_offset")
+
+
+def category_margin_by_month(t: Tables) -> DataFrame:
+    """Revenue, profit and margin of completed sales per category and month, with the change in
+    margin since the category's previous month with sales.
+
+    Lines are summed per (product, month) before the catalog join; the lag runs
+    per category over its months only.
+    """
+    lines = facts.counted_lines(t, "order_date")
+    per_product = lines.groupBy("product_id", month_label("order_date").alias("month")).agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.when(F.col("unit_price").isNotNull(), F.col("quantity"))).alias("priced_units"),
+    )
+    products = t.products.select("product_id", "category", "cost")
+    joined = join_dimension(per_product, products, "product_id")
+    per_month = joined.groupBy("category", "month").agg(
+        F.sum("revenue").alias("rev_x"),
+        F.sum(F.col("revenue") - F.col("priced_units") * F.col("cost")).alias("profit_x"),
+    )
+    margin = pct(F.col("profit_x"), F.col("rev_x"), 1, num_scale=2, den_scale=2)
+    with_margin = per_month.withColumn("margin_pct", margin)
+    prev = F.lag("margin_pct").over(Window.partitionBy("category").orderBy("month"))
+    return with_margin.select(
+        "category",
+        "month",
+        money(F.col("rev_x")).alias("revenue"),
+        money(F.col("profit_x")).alias("profit"),
+        "margin_pct",
+        prev.alias("prev_margin_pct"),
+        F.round(F.col("margin_pct") - prev, 1).alias("margin_change_pts"),
+    ).orderBy(F.col("category").asc_nulls_first(), "month")

@@ -179,7 +179,41 @@ SELECT month, fulfilled_orders, %s AS avg_hours, %s AS max_hours FROM g ORDER BY
     sql_rounded_ratio("longest", "3600000000", 2),
 )
 
+CATEGORY_MARGIN_BY_MONTH = (
+    "WITH "
+    + COUNTED_LINES_CTE
+    + """,
+g AS (
+  SELECT p.category, strftime(cl.order_date, '%%Y-%%m') AS month, SUM(cl.revenue) AS rev,
+         SUM(cl.quantity * (cl.unit_price - p.cost)) AS profit
+  FROM cl JOIN shop_products p ON p.product_id = cl.product_id GROUP BY 1, 2
+),
+m AS (SELECT *, %s AS margin_pct FROM g),
+w AS (SELECT *, LAG(margin_pct) OVER (PARTITION BY category ORDER BY month) AS prev FROM m)
+SELECT category, month, CAST(ROUND(rev, 2) AS DOUBLE) AS revenue, CAST(ROUND(profit, 2) AS DOUBLE) AS profit,
+       margin_pct, prev AS prev_margin_pct, ROUND(margin_pct - prev, 1) AS margin_change_pts
+FROM w ORDER BY category NULLS FIRST, month"""
+    % sql_pct("profit", "rev", 1, num_scale=2, den_scale=2)
+)
+
+SEGMENT_RETURN_RATES = (
+    "WITH "
+    + COUNTED_LINES_CTE
+    + """,
+o AS (SELECT DISTINCT order_id, customer_id FROM cl),
+g AS (
+  SELECT c.segment, COUNT(*) AS completed_orders,
+         COUNT(*) FILTER (WHERE o.order_id IN (SELECT order_id FROM shop_returns)) AS returned_orders
+  FROM o JOIN shop_customers c ON c.customer_id = o.customer_id GROUP BY c.segment
+)
+SELECT segment, completed_orders, returned_orders, %s AS return_rate_pct
+FROM g ORDER BY return_rate_pct DESC, segment NULLS FIRST"""
+    % sql_pct("returned_orders", "completed_orders", 2)
+)
+
 TRENDS_SQL = {
+    "category_margin_by_month": CATEGORY_MARGIN_BY_MONTH,
+    "segment_return_rates": SEGMENT_RETURN_RATES,
     "country_monthly_revenue": COUNTRY_MONTHLY_REVENUE,
     "category_yoy_growth": CATEGORY_YOY_GROWTH,
     "price_realisation_by_category": PRICE_REALISATION_BY_CATEGORY,
