@@ -5,9 +5,9 @@ copies are identical rows) whose order exists with status exactly
 ``completed``. Its revenue is ``quantity * unit_price``; sums skip nulls.
 
 Plan shape: lines and completed orders are both hash-partitioned on
-``order_id`` for the join, and the copy removal groups on
-``(order_id, item_id)``, which that partitioning already satisfies, so it adds
-no shuffle. Order-level results stay on that partitioning; per-customer results
+``order_id`` for the join, and the copy removal (a distinct over the line's
+columns, which include ``order_id``) is already satisfied by that
+partitioning, so it adds no shuffle. Order-level results stay on that partitioning; per-customer results
 pre-aggregate each order first and shuffle one row per order, not per line.
 The product catalog is bounded, so it joins by a checked broadcast and the
 heavily skewed ``product_id`` never becomes a shuffle key.
@@ -41,9 +41,9 @@ def counted_lines(t: Tables, *order_cols: str, orders_where: Column | None = Non
     items = t.order_items.select("item_id", "order_id", "product_id", "quantity", "unit_price")
     orders = completed_orders(t, *order_cols, where=orders_where)
     lines = items.join(orders, "order_id")
-    return lines.dropDuplicates(["order_id", "item_id"]).withColumn(
-        "revenue", F.col("quantity") * F.col("unit_price")
-    )
+    # copies of a line are identical rows (and order columns depend on order_id only), so a
+    # key-only distinct removes them: a hash aggregate with no buffers, on the join's partitioning
+    return lines.distinct().withColumn("revenue", F.col("quantity") * F.col("unit_price"))
 
 
 def with_products(lines: DataFrame, t: Tables, *product_cols: str, how: str = "inner") -> DataFrame:

@@ -33,6 +33,7 @@ def test_load_rejects_missing_and_mistyped_columns(spark, odd, scratch_dir):
     for name in SCHEMAS:
         shutil.copy("%s/%s.parquet" % (odd, name), "%s/%s.parquet" % (bad, name))
     os.remove(bad + "/shop_orders.parquet")
+    # a deliberately mistyped copy of the orders table, made up for the test
     orders.withColumn("customer_id", F.col("customer_id").cast("int")).toPandas().to_parquet(
         bad + "/shop_orders.parquet"
     )
