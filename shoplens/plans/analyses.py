@@ -150,7 +150,7 @@ def order_categories(t: Tables) -> DataFrame:
     """
     items = t.order_items.select("order_id", "product_id")
     orders = t.orders.select("order_id", (F.col("status") == COMPLETED).alias("completed"))
-    lines = items.join(orders, "order_id")
+    lines = items.join(orders.hint("merge"), "order_id")  # the distinct below reuses this partitioning
     lines = join_dimension(lines, t.products.select("product_id", "category"), "product_id")
     return lines.select("order_id", "category", "completed").distinct()
 

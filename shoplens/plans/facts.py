@@ -40,7 +40,9 @@ def counted_lines(t: Tables, *order_cols: str, orders_where: Column | None = Non
     """
     items = t.order_items.select("item_id", "order_id", "product_id", "quantity", "unit_price")
     orders = completed_orders(t, *order_cols, where=orders_where)
-    lines = items.join(orders, "order_id")
+    # a shuffle join on order_id, even when the orders would fit a broadcast: the copy removal
+    # and every per-order sum below then reuse its partitioning instead of shuffling again
+    lines = items.join(orders.hint("merge"), "order_id")
     # copies of a line are identical rows (and order columns depend on order_id only), so a
     # key-only distinct removes them: a hash aggregate with no buffers, on the join's partitioning
     return lines.distinct().withColumn("revenue", F.col("quantity") * F.col("unit_price"))
