@@ -24,15 +24,13 @@ def events(t: Tables) -> DataFrame:
     return t.status_log.select("event_id", "order_id", normalised("status").alias("status"), "changed_at")
 
 
-def latest_status(log: DataFrame) -> DataFrame:
-    """Per order_id in the log: latest status, its changed_at and the number of distinct events."""
-    latest = F.max(F.struct("changed_at", "event_id", "status"))
-    return log.groupBy("order_id").agg(latest.alias("_l"), F.count_distinct("event_id").alias("events")).select(
-        "order_id",
-        F.col("_l.status").alias("status"),
-        F.col("_l.changed_at").alias("changed_at"),
-        "events",
-    )
+def latest_status(log: DataFrame, with_events: bool = True) -> DataFrame:
+    """Per order_id in the log: latest status, its changed_at and (optionally) the number of
+    distinct events. Without the count, the aggregate is a single map-side-combined max."""
+    latest = F.max(F.struct("changed_at", "event_id", "status")).alias("_l")
+    aggs = [latest, F.count_distinct("event_id").alias("events")] if with_events else [latest]
+    cols = ["order_id", F.col("_l.status").alias("status"), F.col("_l.changed_at").alias("changed_at")]
+    return log.groupBy("order_id").agg(*aggs).select(*cols, *(["events"] if with_events else []))
 
 
 def apply_status_updates(orders: DataFrame, log: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def apply_status_updates(orders: DataFrame, log: DataFrame) -> DataFrame:
     Orders without events keep their stored status; events of unknown orders
     are ignored. Applying the same log again gives the same rows.
     """
-    latest = latest_status(log).select(
+    latest = latest_status(log, with_events=False).select(
         "order_id", F.col("status").alias("_new"), F.col("changed_at").alias("status_changed_at")
     )
     merged = orders.join(latest, "order_id", "left")
@@ -57,7 +55,7 @@ def apply_status_updates(orders: DataFrame, log: DataFrame) -> DataFrame:
 
 def status_snapshot_vs_log(t: Tables) -> DataFrame:
     """Orders per (stored status, latest logged status or 'none'); unknown logged orders as 'missing'."""
-    latest = latest_status(events(t)).select("order_id", F.col("status").alias("log_status"))
+    latest = latest_status(events(t), with_events=False).select("order_id", F.col("status").alias("log_status"))
     known = t.orders.select("order_id", F.col("status").alias("snapshot_status")).join(latest, "order_id", "left")
     pairs = known.select("snapshot_status", F.coalesce("log_status", F.lit("none")).alias("log_status"))
     missing = latest.join(t.orders.select("order_id"), "order_id", "left_anti").select(
@@ -72,7 +70,7 @@ def stale_processing_orders(
     t: Tables, as_of: str | dt.datetime = "2024-01-31T00:00:00", days: int = 14
 ) -> DataFrame:
     """Orders still processing whose last status change is more than ``days`` days before ``as_of`` (UTC)."""
-    latest = latest_status(events(t)).select(
+    latest = latest_status(events(t), with_events=False).select(
         "order_id", F.col("status").alias("log_status"), F.col("changed_at").alias("log_changed_at")
     )
     orders = t.orders.select("order_id", "customer_id", "order_date", "status").join(latest, "order_id", "left")
