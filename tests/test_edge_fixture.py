@@ -148,3 +148,42 @@ def test_top_products_per_category(shop):
         ("Sports", 1, "Product 3", 50.0, 3, 140.0, 5.0, 3.6, 3),
     ]
     assert len(rows(analyses.top_products_per_category(shop, n=1))) == 4
+
+
+def test_every_analysis_runs_on_empty_tables(spark):
+    empty = Tables(**{name: spark.createDataFrame([], SCHEMAS[table]) for table, name in (
+        ("shop_customers", "customers"), ("shop_products", "products"), ("shop_orders", "orders"),
+        ("shop_order_items", "order_items"), ("shop_returns", "returns"), ("shop_order_status_log", "status_log"),
+    )})
+    for name, fn in analyses.ANALYSES.items():
+        assert fn(empty).collect() == [], name
+
+
+def test_zero_revenue_month_gives_no_growth(spark, shop):
+    # made-up extra order: a completed March 2023 order whose only line is free
+    extra_order = spark.createDataFrame([(11, 1, dt.date(2023, 3, 1), "completed", "US")], SCHEMAS["shop_orders"])
+    extra_line = spark.createDataFrame([(12, 11, 1, 1, Decimal("0.00"))], SCHEMAS["shop_order_items"])
+    t = Tables(
+        customers=shop.customers,
+        products=shop.products,
+        orders=shop.orders.unionByName(extra_order),
+        order_items=shop.order_items.unionByName(extra_line),
+        returns=shop.returns,
+        status_log=shop.status_log,
+    )
+    last = rows(analyses.monthly_revenue_trend(t))[-1]
+    assert last == ("2023-03", 0.0, 50.0, -100.0)
+
+
+def test_tiles_with_buyers_not_divisible_by_four(spark, shop):
+    # four buyers in the fixture; drop one to get three: tiles 1, 2, 3 of one buyer each
+    t = Tables(
+        customers=shop.customers.filter("customer_id <> 4"),
+        products=shop.products,
+        orders=shop.orders,
+        order_items=shop.order_items,
+        returns=shop.returns,
+        status_log=shop.status_log,
+    )
+    got = rows(analyses.ltv_quartiles_by_segment(t))
+    assert [(r[0], r[1], r[2]) for r in got] == [("retail", 1, 1), ("retail", 3, 1), ("wholesale", 2, 1)]
