@@ -1,0 +1 @@
+"""The queries, grouped by subject, each beside its reference SQL (``*_sql.py``)."""
