@@ -19,6 +19,18 @@ from shoplens.sources.storage import fingerprint
 from shoplens.tables import SCHEMAS, Tables
 
 
+# Text formats write timestamps with microseconds and an offset, so they read back exactly.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_TEXT_FORMATS = ("json", "csv")
+# CSV keeps padding and line breaks inside values as stored.
+_CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
+
+
 class TableSchemaError(ValueError):
     """A stored table is missing or does not match its declared schema."""
 
@@ -61,8 +73,10 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
             _check_schema(_stored_schema(spark, path, fmt), table)
             return spark.read.format(fmt).schema(declared).load(path)
         reader = spark.read.format(fmt).schema(declared)
+        if fmt in _TEXT_FORMATS:
+            reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
         if fmt == "csv":
-            reader = reader.option("header", True).option("mode", "FAILFAST")
+            reader = reader.options(**_CSV_OPTIONS).option("mode", "FAILFAST")
         elif fmt == "json":
             reader = reader.option("mode", "FAILFAST")
         return reader.load(path)
@@ -114,11 +128,13 @@ def write_tables(t: Tables, folder: str, fmt: str = "parquet") -> DataFrame:
     """
     spark = t.customers.sparkSession
     for name, df in t.by_table_name().items():
-        df.write.mode("overwrite").format(fmt).save(table_path(folder, name, fmt))
-    written = {
-        name: spark.read.format(fmt).schema(SCHEMAS[name]).load(table_path(folder, name, fmt))
-        for name in SCHEMAS
-    }
+        writer = df.write.mode("overwrite").format(fmt)
+        if fmt in _TEXT_FORMATS:
+            writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
+        if fmt == "csv":
+            writer = writer.options(**_CSV_OPTIONS)
+        writer.save(table_path(folder, name, fmt))
+    written = {name: read_table(spark, folder, name, fmt) for name in SCHEMAS}
     return row_counts(written)
 
 

@@ -109,3 +109,15 @@ def test_status_update_in_place_is_idempotent(spark, odd, scratch_dir):
     twice = versioned.update_in_place(spark, target, change, "log-1").collect()
     assert sorted(once) == sorted(twice)
     assert len(once) == t.orders.count()
+
+
+@pytest.mark.parametrize("fmt", ["orc", "json", "csv"])
+def test_round_trip_in_other_formats(spark, odd, scratch_dir, fmt):
+    t = commerce.load_tables(spark, odd)
+    written = {r.table_name: r.row_count for r in commerce.write_tables(t, scratch_dir, fmt=fmt).collect()}
+    back = commerce.load_tables(spark, scratch_dir, fmt=fmt)
+    for name, df in t.by_table_name().items():
+        other = back.by_table_name()[name]
+        assert written[name] == df.count()
+        assert [f.dataType for f in other.schema] == [f.dataType for f in df.schema]
+        assert other.exceptAll(df).count() == 0 and df.exceptAll(other).count() == 0
