@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
+    """The shared checkpoint folder configured for this session.
+
+    Taken from the SparkContext or ``spark.checkpoint.dir``; when the session
+    names none, a folder under the session's warehouse location (shared storage
+    on a cluster) is used and set as the checkpoint folder.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder (HDFS, S3, NFS)"
-        )
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shoplens_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
