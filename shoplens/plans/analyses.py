@@ -296,6 +296,7 @@ def customer_months(t: Tables) -> DataFrame:
 
 
 def completed_orders_months(t: Tables) -> DataFrame:
+    """Distinct (customer_id, order_month) over completed orders, lines or not."""
     return (
         facts.completed_orders(t, "customer_id", "order_date")
         .select("customer_id", month_label("order_date").alias("order_month"))
@@ -313,12 +314,7 @@ def cohort_retention(t: Tables, first: str = "2022-01", last: str = "2022-06") -
     size = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers"))).over(
         Window.partitionBy("cohort_month")
     )
-    return active.select(
-        "cohort_month",
-        size.alias("cohort_size"),
-        "order_month",
-        "active_customers",
-    ).select(
+    return active.withColumn("cohort_size", size).select(
         "cohort_month",
         "cohort_size",
         "order_month",

@@ -85,7 +85,7 @@ def cohort_retention_by_offset(t: Tables, first: str = "2022-01", last: str = "2
     size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(
         Window.partitionBy("cohort_month")
     )
-    return active.select("cohort_month", "month_offset", size.alias("cohort_size"), "active_customers").select(
+    return active.withColumn("cohort_size", size).select(
         "cohort_month",
         "month_offset",
         "cohort_size",
