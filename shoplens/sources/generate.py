@@ -26,8 +26,8 @@ from shoplens.operators.joins import join_dimension
 from shoplens.plans.quality import DOMAINS
 from shoplens.tables import MONEY
 
-# Return reasons the generator draws from, uniformly.
-RETURN_REASONS = ("Damaged", "Wrong item", "Changed mind", "Not as described")
+# Return reasons the generator draws from, uniformly: the documented list.
+RETURN_REASONS = DOMAINS[("shop_returns", "reason")]
 
 
 def draw(seed: int, field: str, *keys: Column | str) -> Column:
