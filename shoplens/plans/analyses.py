@@ -287,20 +287,19 @@ def basket_size(t: Tables, min_orders: int = 5) -> DataFrame:
 def customer_months(t: Tables) -> DataFrame:
     """Distinct (customer_id, order_month) of completed orders with each customer's cohort_month.
 
-    The distinct pre-aggregates on the map side, so a customer with a very
-    large share of orders shuffles one row per month, not per order.
+    Each customer's set of active months is gathered in one aggregation that
+    combines on the map side; a set holds at most one entry per calendar month
+    of the data, so even a customer with a very large share of orders yields a
+    small row, and the whole step takes a single shuffle.
     """
-    months = completed_orders_months(t)
-    first = F.min("order_month").over(Window.partitionBy("customer_id"))
-    return months.withColumn("cohort_month", first)
-
-
-def completed_orders_months(t: Tables) -> DataFrame:
-    """Distinct (customer_id, order_month) over completed orders, lines or not."""
-    return (
-        facts.completed_orders(t, "customer_id", "order_date")
-        .select("customer_id", month_label("order_date").alias("order_month"))
-        .distinct()
+    orders = facts.completed_orders(t, "customer_id", "order_date")
+    per_customer = orders.groupBy("customer_id").agg(
+        F.collect_set(month_label("order_date")).alias("months")
+    )
+    return per_customer.select(
+        "customer_id",
+        F.explode("months").alias("order_month"),
+        F.array_min("months").alias("cohort_month"),
     )
 
 
