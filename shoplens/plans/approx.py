@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.labels import month_label
 from shoplens.plans import facts
+from shoplens.plans.analyses import customer_months
 from shoplens.tables import COMPLETED, Tables
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++ with 2^14 registers).
@@ -92,21 +93,19 @@ def approx_cohort_retention(
 ) -> DataFrame:
     """Cohort retention with sketch-estimated distinct customers per cohort and month.
 
-    Orders join their customer's cohort (only cohorts in range survive) and
-    are counted with HyperLogLog++ per (cohort, month), which aggregates
-    partially on the map side instead of shuffling distinct customer-months.
+    Customers' active months come from one map-side-combined aggregation (no
+    join of orders to cohorts); distinct customers per (cohort, month) and per
+    cohort are then counted with HyperLogLog++ sketches, which merge partially
+    on the map side.
     """
-    cohorts = facts.customer_cohorts(t).filter(F.col("cohort_month").between(first, last)).select(
-        "customer_id", "cohort_month"
-    )
-    orders = facts.completed_orders(t, "customer_id", "order_date").select(
-        "customer_id", month_label("order_date").alias("order_month")
-    )
-    active = orders.join(cohorts, "customer_id").groupBy("cohort_month", "order_month").agg(
+    members = customer_months(t).filter(F.col("cohort_month").between(first, last))
+    active = members.groupBy("cohort_month", "order_month").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers")
     )
-    sizes = cohorts.groupBy("cohort_month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("cohort_size")
+    sizes = (
+        members.filter(F.col("order_month") == F.col("cohort_month"))
+        .groupBy("cohort_month")
+        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("cohort_size"))
     )
     joined = active.join(sizes, "cohort_month")
     return joined.select(
