@@ -121,3 +121,12 @@ def test_round_trip_in_other_formats(spark, odd, scratch_dir, fmt):
         assert written[name] == df.count()
         assert [f.dataType for f in other.schema] == [f.dataType for f in df.schema]
         assert other.exceptAll(df).count() == 0 and df.exceptAll(other).count() == 0
+
+
+def test_command_line_runs_a_job(spark, odd, scratch_dir):
+    from shoplens import cli
+
+    assert "category_profitability" in cli.job_names() and "stream_monthly_revenue" in cli.job_names()
+    cli.main(["category_profitability", odd, scratch_dir + "/out", "--format", "json"])
+    saved = spark.read.json(scratch_dir + "/out")
+    assert saved.count() == analyses.category_profitability(commerce.load_tables(spark, odd)).count()
