@@ -130,6 +130,12 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_360(_tables(spark, folder))
 
 
+def customer_360_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the 360 view partitioned by country and signup year to a fresh job folder."""
+    out = job_folder(spark, "customer_360_partitioned_export") + "/customer_360"
+    return customers.customer_360_partitioned_export(_tables(spark, folder), out)
+
+
 def revenue_pareto_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return customers.revenue_pareto_cutoff(_tables(spark, folder))
 

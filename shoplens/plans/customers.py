@@ -18,6 +18,7 @@ from shoplens.functions.exact import mean, money, pct
 from shoplens.functions.labels import date_lit, month_label
 from shoplens.operators.positions import global_running_total, global_tiles
 from shoplens.plans import facts
+from shoplens.sources.commerce import write_partitioned
 from shoplens.tables import Tables
 
 
@@ -228,3 +229,13 @@ def revenue_pareto_cutoff(t: Tables, share: float = 80) -> DataFrame:
         F.col("top_customers").cast("long").alias("top_customers"),
         pct(F.col("top_customers"), F.col("buyers"), 2).alias("top_share_pct"),
     )
+
+
+def customer_360_partitioned_export(t: Tables, folder: str) -> DataFrame:
+    """Write the customer 360 view partitioned by home country and signup year for CRM loads.
+
+    Rewriting replaces only the (country, year) partitions present in this
+    run. Returns customers stored per partition (country, signup_year).
+    """
+    view = customer_360(t).withColumn("signup_year", F.year("signup_date"))
+    return write_partitioned(view, folder, ["country", "signup_year"]).withColumnRenamed("rows", "customers")

@@ -150,6 +150,10 @@ FROM s"""
     % sql_pct("top_customers", "buyers", 2)
 )
 
+CUSTOMER_360_PARTITIONED_EXPORT = """
+SELECT country, CAST(year(signup_date) AS INTEGER) AS signup_year, COUNT(*) AS customers
+FROM shop_customers GROUP BY 1, 2"""
+
 CUSTOMERS_SQL = {
     "customer_rfm_scores": CUSTOMER_RFM_SCORES,
     "repeat_purchase_intervals": REPEAT_PURCHASE_INTERVALS,

@@ -187,3 +187,20 @@ def write_sales_by_month(sales: DataFrame, folder: str) -> DataFrame:
         F.count_distinct("item_id").alias("lines"),
         F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"),
     )
+
+
+def write_partitioned(df: DataFrame, folder: str, by: list[str]) -> DataFrame:
+    """Write ``df`` partitioned by the columns ``by``, replacing only the partitions present.
+
+    Returns the number of rows stored per partition, read back from the dataset.
+    """
+    spark = df.sparkSession
+    (
+        df.repartition(*by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by)
+        .parquet(folder)
+    )
+    stored = spark.read.schema(df.schema).parquet(folder)
+    return stored.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))

@@ -43,3 +43,26 @@ def test_tiles_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(a) == sorted(b)
+
+
+def test_partitioned_export_replaces_only_present_partitions(spark, odd, scratch_dir):
+    from conftest import duck_rows as rows_of
+    from shoplens.plans.customers_sql import CUSTOMER_360_PARTITIONED_EXPORT
+
+    t = load_tables(spark, odd)
+    out = scratch_dir + "/c360"
+    first = customers.customer_360_partitioned_export(t, out)
+    assert_same_rows(first, rows_of(odd, CUSTOMER_360_PARTITIONED_EXPORT))
+    # a second run holding one country's 2022 signups replaces just that partition
+    one = load_tables(spark, odd)
+    from shoplens.tables import Tables
+
+    subset = Tables(
+        customers=one.customers.filter((F.col("country") == "US") & (F.year("signup_date") == 2022)).limit(5),
+        products=one.products, orders=one.orders, order_items=one.order_items,
+        returns=one.returns, status_log=one.status_log,
+    )
+    second = {(r.country, r.signup_year): r.customers for r in customers.customer_360_partitioned_export(subset, out).collect()}
+    before = {(r.country, r.signup_year): r.customers for r in first.collect()}
+    assert second[("US", 2022)] == 5
+    assert all(second[k] == v for k, v in before.items() if k != ("US", 2022))
