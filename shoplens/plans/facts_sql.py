@@ -78,3 +78,24 @@ STREAM_DAILY_STATUS_COUNTS = """
 SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, lower(trim(status)) AS status,
        COUNT(DISTINCT event_id) AS events
 FROM shop_order_status_log GROUP BY 1, 2"""
+
+WRITE_SALES_BY_MONTH = (
+    "WITH "
+    + COUNTED_LINES_CTE
+    + """
+SELECT strftime(cl.order_date, '%Y-%m') AS month, COUNT(DISTINCT cl.item_id) AS lines, SUM(cl.revenue) AS revenue
+FROM cl JOIN shop_products p ON p.product_id = cl.product_id GROUP BY 1"""
+)
+
+# Pairs by self-join of each basket: fine for checking at test scale.
+PRODUCT_CO_PURCHASE_PAIRS = (
+    "WITH "
+    + COUNTED_LINES_CTE
+    + """,
+b AS (
+  SELECT DISTINCT cl.order_id, cl.product_id FROM cl JOIN shop_products p ON p.product_id = cl.product_id
+)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 5"""
+)
