@@ -259,8 +259,12 @@ def write_commerce_tables(spark: SparkSession, folder: str) -> DataFrame:
 def export_report_results(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the ten analyses as JSON under a fresh job folder; returns rows per report."""
     t = _tables(spark, folder)
+    shared = facts.share_counted_lines(t)  # the ten reports read one copy of the counted lines
     reports = {name: (lambda fn=fn: fn(t)) for name, fn in analyses.ANALYSES.items()}
-    return commerce.export_results(reports, job_folder(spark, "export_report_results"))
+    try:
+        return commerce.export_results(reports, job_folder(spark, "export_report_results"))
+    finally:
+        shared.unpersist()
 
 
 # --- merges and upserts --------------------------------------------------------------

@@ -23,6 +23,22 @@ from shoplens.operators.joins import join_dimension
 from shoplens.tables import COMPLETED, Tables
 
 
+LINE_COLUMNS = ("item_id", "order_id", "product_id", "quantity", "unit_price")
+ORDER_COLUMNS = ("customer_id", "order_date", "shipping_country")
+
+
+def share_counted_lines(t: Tables) -> DataFrame:
+    """Persist the counted lines with every order column for queries that run together.
+
+    Later :func:`counted_lines` calls on ``t`` read this copy (it keeps the
+    ``order_id`` partitioning). Cached partitions lost with an executor are
+    recomputed from lineage. Call ``unpersist()`` on the result when done.
+    """
+    lines = counted_lines(t, *ORDER_COLUMNS).persist()
+    t.shared["counted_lines"] = lines
+    return lines
+
+
 def completed_orders(t: Tables, *cols: str, where: Column | None = None) -> DataFrame:
     """Orders whose status is exactly 'completed', with ``order_id`` and the given columns."""
     cond = F.col("status") == COMPLETED
@@ -38,7 +54,10 @@ def counted_lines(t: Tables, *order_cols: str, orders_where: Column | None = Non
     ``orders_where`` narrows the orders further (e.g. a date range) before the join,
     where the Parquet scan can use it.
     """
-    items = t.order_items.select("item_id", "order_id", "product_id", "quantity", "unit_price")
+    shared = t.shared.get("counted_lines")
+    if shared is not None and orders_where is None and set(order_cols) <= set(ORDER_COLUMNS):
+        return shared.select(*LINE_COLUMNS, "revenue", *order_cols)
+    items = t.order_items.select(*LINE_COLUMNS)
     orders = completed_orders(t, *order_cols, where=orders_where)
     # a shuffle join on order_id, even when the orders would fit a broadcast: the copy removal
     # and every per-order sum below then reuse its partitioning instead of shuffling again

@@ -120,6 +120,8 @@ class Tables:
         given = (customers, products, orders, order_items, returns, status_log)
         self._frames = {name: df for name, df in zip(SCHEMAS, given) if df is not None}
         self._loader = loader
+        # derived frames that jobs running several queries over the same tables may share
+        self.shared: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
