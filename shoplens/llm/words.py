@@ -19,6 +19,10 @@ SLICE_BYTES = 2_000_000  # text handled at once; about 60 bytes of scratch per b
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+
+# Letters and digits, counting every byte beyond ASCII: punctuation parts words like white space.
+ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -87,13 +91,16 @@ class SpanHasher:
 
 
 class Words:
-    """The words of a slice of texts: byte ranges, and ``first[i]:first[i + 1]`` are those of text i."""
+    """The words of a slice of texts: byte ranges, and ``first[i]:first[i + 1]`` are those of text i.
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    ``lower`` folds A-Z; ``inside`` says for each byte whether it belongs to a word.
+    """
+
+    def __init__(self, column: pa.Array, lower: bool = False, inside: np.ndarray = _IS_WORD):
         self.raw, self.offsets = text_bytes(column)
         if lower:
             self.raw = _LOWER[self.raw]
-        inside = _IS_WORD[self.raw]
+        inside = inside[self.raw]
         cut = np.zeros(len(inside) + 1, dtype=bool)
         cut[self.offsets] = True
         begins = inside.copy()
@@ -105,6 +112,10 @@ class Words:
         self.first = np.searchsorted(self.starts, self.offsets)
         self.hasher = SpanHasher(self.raw)
 
+    def text_of(self) -> np.ndarray:
+        """For each word, the text it stands in."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
     def hashes(self) -> np.ndarray:
         return self.hasher(self.starts, self.ends)
 
