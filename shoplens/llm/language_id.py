@@ -13,6 +13,7 @@ Letter runs of more than ``CHUNK`` bytes are scored in chunks.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from shoplens.llm.tables import saved
@@ -204,14 +206,12 @@ def train(labelled: DataFrame, vocabulary: str, *, documents: int = TRAIN_DOCUME
     return model
 
 
-def _identify(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], shared, text_at: int, kept: int) -> Iterator[pa.RecordBatch]:
     model = shared.value
     known = np.zeros(0, np.uint64)
     scores = np.zeros((0, len(model.languages)), np.float32)
     names = np.array([*model.languages, "und"], dtype=object)
-    text_at = None
     for batch in batches:
-        text_at = batch.schema.get_field_index("_text")
         for start, stop in slices(batch.column(text_at)):
             part = batch.slice(start, stop - start)
             column = part.column(text_at)
@@ -236,11 +236,11 @@ def _identify(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBa
             readable = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *[part.column(i) for i in range(part.num_columns) if i != text_at],
+                    *part.columns[:kept],
                     pa.array(names[np.where(readable, best, -1)].tolist(), pa.string()),
                     pa.array(np.where(readable, score, 0.0)),
                 ],
-                names=[n for n in part.schema.names if n != "_text"] + ["lang_pred", "score"],
+                names=[*part.schema.names[:kept], "_lang_pred", "_score"],
             )
 
 
@@ -250,26 +250,46 @@ def identify(documents: DataFrame, model: LanguageModel | None, keep: tuple[str,
     A text that is null or has no letter is ``und`` with score 0, as is every
     text without a model. Ties go to the first language in code point order.
     """
-    texts = documents.select(*keep, F.col("text").cast("string").alias("_text"))
+    columns = ["`%s`" % c.replace("`", "``") for c in keep]
+    texts = documents.select(*columns) if "text" in keep else documents.select(*columns, "text")
     if model is None:
-        return texts.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = ", ".join("`%s` %s" % (f.name, f.dataType.simpleString()) for f in texts.drop("_text").schema)
+        return texts.select(*columns, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    fields = texts.schema.fields[: len(keep)]
+    schema = StructType([*fields, StructField("_lang_pred", StringType()), StructField("_score", DoubleType())])
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return texts.mapInArrow(partial(_identify, shared=shared), schema + ", lang_pred string, score double")
+    task = partial(_identify, shared=shared, text_at=texts.columns.index("text"), kept=len(keep))
+    return texts.mapInArrow(task, schema).withColumnsRenamed({"_lang_pred": "lang_pred", "_score": "score"})
 
 
 def is_held_out(doc_id: str) -> Column:
-    """True for the quarter of documents kept for measuring accuracy."""
-    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2
+    """True for the quarter of documents kept for measuring accuracy; rows without an id are not."""
+    return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
-def predicted_languages(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Learn from the documents that are not held out, then identify all: ``doc_id``, ``held_out``, ``lang_pred``, ``score``."""
-    held_out = F.coalesce(is_held_out("doc_id"), F.lit(False))
-    model = train(documents.filter(~held_out), vocabulary)
-    return identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+def _trained_on(documents: DataFrame, vocabulary: str | None) -> LanguageModel | None:
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return train(documents.filter(~is_held_out("doc_id")), vocabulary)
 
 
-def languages_of_documents(spark: SparkSession, folder: str, vocabulary: str) -> DataFrame:
+def predicted_languages(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Learn from the documents that are not held out, then identify all.
+
+    Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score``. Without a ``vocabulary``
+    file, ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names is used.
+    """
+    model = _trained_on(documents, vocabulary)
+    return identify(documents, model).select("doc_id", is_held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def in_known_language(documents: DataFrame, vocabulary: str | None = None, *, min_score: float = 0.5) -> DataFrame:
+    """The documents that are text in one of the languages learned from them, otherwise as given.
+
+    Texts without a letter go, and texts whose best language scores below ``min_score``.
+    """
+    found = identify(documents, _trained_on(documents, vocabulary), keep=tuple(documents.columns))
+    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= min_score)).select(*documents.columns)
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every row of ``documents`` in ``folder``."""
-    return predicted_languages(spark.read.parquet(folder + "/documents.parquet"), vocabulary)
+    return predicted_languages(spark.read.parquet(folder + "/documents.parquet"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sources.storage import job_folder, reliable_checkpoint
+from shoplens.sources.storage import run_folder, reliable_checkpoint
 
 BROADCAST_ROWS = 2_000_000  # narrow rows (an id or two); about 100 MB as a hash table
 
@@ -18,7 +18,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     Cuts the lineage like a checkpoint, but later readers fetch only the
     columns they need, and a lost executor costs a re-read, not a re-run.
     """
-    path = job_folder(df.sparkSession, job)
+    path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -17,6 +17,7 @@ the returned table, so a lost executor leaves at most unused files behind.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -33,7 +34,7 @@ from tokenizers import Tokenizer
 
 from shoplens.llm.tables import saved
 from shoplens.llm.words import Words, slices
-from shoplens.sources.storage import job_folder
+from shoplens.sources.storage import run_folder
 
 _HEAD, _DOC = struct.Struct("<QI"), struct.Struct("<qB")
 _NO_ID = 128
@@ -222,12 +223,16 @@ def read_digests(files: DataFrame) -> DataFrame:
     return spans.repartition(tasks).mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def token_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Write the documents as token files in the shared folder and return what reading them back gives."""
-    folder = job_folder(documents.sparkSession, "token_records")
+def token_digests(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents as token files in the shared folder and return what reading them back gives.
+
+    Without a ``tokenizer`` file, ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names is used.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = run_folder(documents.sparkSession, "token_records")
     return read_digests(write_token_files(documents, folder, tokenizer))
 
 
-def token_files_of_documents(spark: SparkSession, folder: str, tokenizer: str) -> DataFrame:
+def token_files_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the token files of every row of ``documents`` in ``folder``."""
-    return token_digests(spark.read.parquet(folder + "/documents.parquet"), tokenizer)
+    return token_digests(spark.read.parquet(folder + "/documents.parquet"))
