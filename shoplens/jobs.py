@@ -3,8 +3,9 @@
 These are the entry points a scheduler calls. Each loads the commerce tables
 from the folder under their declared schemas, runs one operator with its
 default parameters and returns the result DataFrame (lazy unless the job's
-purpose is to write). Jobs that write put their output in a fresh folder
-under the session's shared checkpoint folder.
+purpose is to write). Jobs that write have one folder each per input folder,
+under the session's shared checkpoint folder: a rerun resumes a stream or an
+upsert where it stopped, and replaces an export.
 """
 
 from __future__ import annotations
@@ -131,8 +132,8 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_360_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the 360 view partitioned by country and signup year to a fresh job folder."""
-    out = job_folder(spark, "customer_360_partitioned_export") + "/customer_360"
+    """Writes the 360 view partitioned by country and signup year to the job folder."""
+    out = job_folder(spark, "customer_360_partitioned_export", folder) + "/customer_360"
     return customers.customer_360_partitioned_export(_tables(spark, folder), out)
 
 
@@ -176,13 +177,13 @@ def duplicate_accounts_by_email(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes clean and quarantined lines to a fresh job folder; returns counts per reason."""
-    return quality.quarantine_invalid_rows(_tables(spark, folder), job_folder(spark, "quarantine_invalid_rows"))
+    """Writes clean and quarantined lines to the job folder; returns counts per reason."""
+    return quality.quarantine_invalid_rows(_tables(spark, folder), job_folder(spark, "quarantine_invalid_rows", folder))
 
 
 def dedupe_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the deduplicated lines table to a fresh job folder and returns it as stored."""
-    out = job_folder(spark, "dedupe_order_items") + "/order_items"
+    """Writes the deduplicated lines table to the job folder and returns it as stored."""
+    out = job_folder(spark, "dedupe_order_items", folder) + "/order_items"
     quality.dedupe_order_items(_tables(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -252,17 +253,17 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_commerce_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Bulk-loads the six tables into a fresh job folder; returns rows written per table."""
-    return commerce.write_tables(_tables(spark, folder), job_folder(spark, "write_commerce_tables"))
+    """Bulk-loads the six tables into the job folder; returns rows written per table."""
+    return commerce.write_tables(_tables(spark, folder), job_folder(spark, "write_commerce_tables", folder))
 
 
 def export_report_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Saves the ten analyses as JSON under a fresh job folder; returns rows per report."""
+    """Saves the ten analyses as JSON under the job folder; returns rows per report."""
     t = _tables(spark, folder)
     shared = facts.share_counted_lines(t)  # the ten reports read one copy of the counted lines
     reports = {name: (lambda fn=fn: fn(t)) for name, fn in analyses.ANALYSES.items()}
     try:
-        return commerce.export_results(reports, job_folder(spark, "export_report_results"))
+        return commerce.export_results(reports, job_folder(spark, "export_report_results", folder))
     finally:
         shared.unpersist()
 
@@ -276,7 +277,7 @@ def apply_order_status_updates(spark: SparkSession, folder: str) -> DataFrame:
     The update is recorded under the log's folder, so running it again changes nothing.
     """
     t = _tables(spark, folder)
-    target = job_folder(spark, "apply_order_status_updates") + "/orders"
+    target = job_folder(spark, "apply_order_status_updates", folder) + "/orders"
     versioned.commit(spark, target, t.orders.withColumn("status_changed_at", F.lit(None).cast("timestamp")))
     log = status.events(t)
 
@@ -295,7 +296,7 @@ def incremental_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     finds every increment committed and changes nothing.
     """
     t = _tables(spark, folder)
-    target = job_folder(spark, "incremental_orders_upsert") + "/orders"
+    target = job_folder(spark, "incremental_orders_upsert", folder) + "/orders"
     updates = t.orders.withColumn("increment", F.col("order_date").cast("string"))
     # one id per calendar day: bounded by the length of the data period
     dates = [r.increment for r in updates.select("increment").distinct().orderBy("increment").collect()]
@@ -307,29 +308,29 @@ def incremental_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_order_items_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    base = job_folder(spark, "stream_order_items_dedup")
+    base = job_folder(spark, "stream_order_items_dedup", folder)
     return streams.order_items_dedup(spark, folder, base + "/order_items", base + "/checkpoint")
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    base = job_folder(spark, "stream_monthly_revenue")
+    base = job_folder(spark, "stream_monthly_revenue", folder)
     orders = commerce.read_table(spark, folder, "shop_orders")
     return streams.monthly_revenue(spark, folder, orders, base + "/result", base + "/checkpoint")
 
 
 def stream_current_order_status(spark: SparkSession, folder: str) -> DataFrame:
-    base = job_folder(spark, "stream_current_order_status")
+    base = job_folder(spark, "stream_current_order_status", folder)
     return streams.current_order_status(spark, folder, base + "/result", base + "/checkpoint")
 
 
 def stream_daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    base = job_folder(spark, "stream_daily_status_counts")
+    base = job_folder(spark, "stream_daily_status_counts", folder)
     return streams.daily_status_counts(spark, folder, base + "/result", base + "/checkpoint")
 
 
 def stream_late_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and status: events counted on time and events diverted to quarantine."""
-    base = job_folder(spark, "stream_late_event_quarantine")
+    base = job_folder(spark, "stream_late_event_quarantine", folder)
     counts, quarantine = streams.late_event_quarantine(spark, folder, base + "/result", base + "/checkpoint")
     late = quarantine.groupBy(utc_day("changed_at").alias("day"), "status").agg(
         F.count(F.lit(1)).alias("quarantined")
@@ -408,6 +409,6 @@ def generate_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes completed sales lines partitioned by month to a fresh job folder; reports each month."""
-    out = job_folder(spark, "write_sales_by_month") + "/sales_by_month"
+    """Writes completed sales lines partitioned by month to the job folder; reports each month."""
+    out = job_folder(spark, "write_sales_by_month", folder) + "/sales_by_month"
     return commerce.write_sales_by_month(facts.sales_lines(_tables(spark, folder)), out)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sources.storage import fingerprint
+from shoplens.sources.storage import versions
 
 # Largest dimension broadcast to every task. The product catalog stops at
 # 20,000 rows per the source, so a bound of 1M rows leaves ample margin while
@@ -27,7 +27,7 @@ _BOUNDS: dict[tuple, bool] = {}
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows; reads no more than needed."""
-    key = (df.semanticHash(), fingerprint(df.sparkSession, df.inputFiles()), max_rows)
+    key = (df.semanticHash(), versions(df.sparkSession, df.inputFiles()), max_rows)
     if key not in _BOUNDS:
         _BOUNDS[key] = df.limit(max_rows + 1).count() <= max_rows
     return _BOUNDS[key]

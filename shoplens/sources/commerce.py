@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.labels import month_label
-from shoplens.sources.storage import fingerprint
+from shoplens.sources.storage import versions
 from shoplens.tables import SCHEMAS, Tables
 
 
@@ -52,12 +52,12 @@ def _check_schema(stored, table: str) -> None:
             )
 
 
-# Stored schemas already read, by dataset fingerprint: checked once until the files change.
+# Stored schemas already read, by path and version: checked once until the dataset changes.
 _STORED_SCHEMAS: dict[tuple, object] = {}
 
 
 def _stored_schema(spark: SparkSession, path: str, fmt: str):
-    key = (fmt, fingerprint(spark, [path]))
+    key = (fmt, versions(spark, [path]))
     if key not in _STORED_SCHEMAS:
         # footer metadata only: no data is scanned here
         _STORED_SCHEMAS[key] = spark.read.format(fmt).load(path).schema

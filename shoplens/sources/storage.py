@@ -1,38 +1,36 @@
 """Where jobs keep intermediate and output data.
 
 Everything goes under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or the one set on the SparkContext), never under a
-machine-local temporary folder, so a lost executor or a restarted driver finds
+``spark.checkpoint.dir``, never under a machine-local temporary folder, so a lost executor or a restarted driver finds
 the data again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
 
-    Taken from the SparkContext or ``spark.checkpoint.dir``; when the session
-    names none, a folder under the session's warehouse location (shared storage
-    on a cluster) is used and set as the checkpoint folder.
+    Where none is named, a folder under the session's warehouse location, which
+    is shared storage on a cluster too.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shoplens_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return (root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shoplens").rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    return "%s/shoplens/%s/%s" % (checkpoint_root(spark), job, uuid.uuid4().hex)
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job``."""
+    return "%s/shoplens/runs/%s/%s" % (shared_root(spark), job, uuid.uuid4().hex)
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job`` over the tables in ``source``: the same on every run, so that runs resume or replace."""
+    return "%s/shoplens/jobs/%s/%s" % (shared_root(spark), job, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -41,14 +39,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     The checkpoint files survive the loss of any executor, and every later
     use reads the same rows.
     """
-    checkpoint_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
-def fingerprint(spark: SparkSession, paths) -> tuple:
-    """(path, length, modification time) of each file under ``paths``, from file-system metadata.
+def versions(spark: SparkSession, paths) -> tuple:
+    """(path, length, modification time) of each file or folder named, one metadata call each.
 
-    Used to remember checks made on a dataset until its files change.
+    A folder's time changes when files are added, replaced or removed in it. Used to
+    remember checks made on a dataset until it changes.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -59,8 +60,6 @@ def fingerprint(spark: SparkSession, paths) -> tuple:
         if not fs.exists(path):
             out.append((p, -1, -1))
             continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            status = files.next()
-            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        status = fs.getFileStatus(path)
+        out.append((p, status.getLen(), status.getModificationTime()))
     return tuple(out)
