@@ -250,7 +250,8 @@ def near_copy_groups(documents: DataFrame, *, threshold: float = 0.8, shingle: i
     same = ["n_shingles", "set_sum", "set_xor"]
     filled = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     first = filled.groupBy(*same).agg(F.min("doc_id").alias("rep"), F.count("*").alias("rows")).filter("rows > 1")
-    copies = saved(filled.select("doc_id", *same).join(first, same).filter("doc_id <> rep").drop("rows"), "equal_shingle_sets")
+    first = saved(first.drop("rows"), "repeated_sets")
+    copies = saved(join_ids(filled.select("doc_id", *same), first, same, "inner").filter("doc_id <> rep"), "equal_shingle_sets")
     reps = join_ids(filled, copies.drop("rep"), ["doc_id", *same], "left_anti").withColumnRenamed("doc_id", "rep")
 
     held = reps.select("rep", F.explode("keys").alias("key"))
