@@ -274,34 +274,39 @@ def export_report_results(spark: SparkSession, folder: str) -> DataFrame:
 def apply_order_status_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the orders into a versioned table, then updates it in place from the status log.
 
-    The update is recorded under the log's folder, so running it again changes nothing.
+    Both steps are recorded with the contents they applied: new orders or events
+    are applied by the next run, and a run over unchanged tables writes nothing.
     """
     t = _tables(spark, folder)
     target = job_folder(spark, "apply_order_status_updates", folder) + "/orders"
-    versioned.commit(spark, target, t.orders.withColumn("status_changed_at", F.lit(None).cast("timestamp")))
+    orders = "orders:" + versioned.content_id(t.orders)
+    if orders not in versioned.committed_increments(spark, target):
+        versioned.commit(spark, target, t.orders.withColumn("status_changed_at", F.lit(None).cast("timestamp")), [orders])
     log = status.events(t)
 
     def change(current: DataFrame) -> DataFrame:
         return status.apply_status_updates(current.drop("status_changed_at"), log)
 
-    note = "status_log:" + folder
-    versioned.update_in_place(spark, target, change, note)
+    note = "%s log:%s" % (orders, versioned.content_id(t.status_log))
     return versioned.update_in_place(spark, target, change, note)
 
 
 def incremental_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the orders one order date at a time into a versioned table, merging by order_id.
 
-    Increments are applied oldest date first in batches of 30 dates; a rerun
-    finds every increment committed and changes nothing.
+    Increments are applied oldest date first, a year of them per rewrite of the
+    table. A date is recorded with its contents: rows that arrive late for a
+    committed date make it pending again, and a rerun over unchanged orders writes nothing.
     """
     t = _tables(spark, folder)
     target = job_folder(spark, "incremental_orders_upsert", folder) + "/orders"
-    updates = t.orders.withColumn("increment", F.col("order_date").cast("string"))
+    contents = versioned.content_columns(t.orders)
+    days = t.orders.groupBy("order_date").agg(*contents).select("order_date", F.concat_ws(":", "order_date", "rows", "hash").alias("increment"))
     # one id per calendar day: bounded by the length of the data period
-    dates = [r.increment for r in updates.select("increment").distinct().orderBy("increment").collect()]
-    versioned.upsert_increments(spark, target, updates, dates, "order_id", batch_size=30)
-    return versioned.upsert_increments(spark, target, updates, dates, "order_id", batch_size=30)
+    ids = {r.order_date: r.increment for r in days.orderBy("order_date").collect()}
+    named = spark.createDataFrame(list(ids.items()), days.schema)
+    updates = t.orders.join(F.broadcast(named), "order_date").select(*t.orders.columns, "increment")
+    return versioned.upsert_increments(spark, target, updates, list(ids.values()), "order_id", batch_size=366)
 
 
 # --- streams ------------------------------------------------------------------------------

@@ -200,8 +200,7 @@ def yoy_growth(per_key: DataFrame, key: str, base_year: int, compare_year: int,
         money(F.col("cmp")).alias("rev_%d" % compare_year),
         money(growth).alias("abs_growth"),
         pct(growth, F.col("base"), 1, num_scale=2, den_scale=2).alias("yoy_growth_pct"),
-        growth.alias("growth_x"),
-    ).orderBy(F.col("growth_x").desc(), F.col(key).asc_nulls_first()).drop("growth_x")
+    ).orderBy(F.col("yoy_growth_pct").desc(), F.col(key).asc_nulls_first())
 
 
 def years_filter(*years: int):

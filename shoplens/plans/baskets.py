@@ -1,6 +1,6 @@
 """Market-basket analysis of completed orders: co-purchased pairs and frequent itemsets.
 
-Itemsets are mined with Spark ML's parallel FP-growth, which builds
+Pairs are counted directly. Larger itemsets are mined with Spark ML's parallel FP-growth, which builds
 conditional pattern trees per item group instead of listing every pair of
 products inside every order. Baskets are the distinct products of one order,
 so each basket is as small as an order.
@@ -14,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import join_dimension
 from shoplens.plans import facts
 from shoplens.tables import Tables
 
@@ -46,10 +47,16 @@ def frequent_itemsets(t: Tables, min_support: float = 0.001) -> DataFrame:
 
 
 def product_co_purchase_pairs(t: Tables, min_orders: int = 5) -> DataFrame:
-    """Pairs of different products bought together in at least ``min_orders`` completed orders."""
-    b = baskets(t)
-    found = _frequent(b, min_orders, b.count()).filter(F.size("items") == 2)
-    pair = F.array_sort("items")
-    return found.select(
-        pair[0].alias("product_a"), pair[1].alias("product_b"), F.col("freq").cast("long").alias("orders")
-    )
+    """Pairs of different products bought together in at least ``min_orders`` completed orders.
+
+    Products in fewer orders than that cannot be in such a pair and go first. An
+    order's pairs are counted where they are made, before any shuffle; there are
+    at most as many as pairs of catalog products, whatever the order's size.
+    """
+    held = facts.with_products(facts.counted_lines(t), t).select("order_id", "product_id").distinct()
+    common = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
+    held = join_dimension(held, common.select("product_id"), "product_id", "left_semi")
+    items = held.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    first = items.select("items", F.posexplode("items").alias("at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)

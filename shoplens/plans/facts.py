@@ -15,6 +15,8 @@ heavily skewed ``product_id`` never becomes a shuffle key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,16 +182,19 @@ def product_performance(t: Tables) -> DataFrame:
     )
 
 
-def revenue_by_period(t: Tables, grain: str = "month") -> DataFrame:
-    """Completed revenue per calendar month ('yyyy-MM') or year ('yyyy')."""
+def revenue_by_period(t: Tables, grain: str = "month", by: Sequence[str] = (), with_orders: bool = False) -> DataFrame:
+    """Completed revenue per calendar month ('yyyy-MM') or year ('yyyy').
+
+    ``by`` names order columns to group by as well, such as ``shipping_country``;
+    ``with_orders`` adds the number of orders.
+    """
     if grain not in ("month", "year"):
         raise ValueError("grain must be 'month' or 'year'")
     label = month_label if grain == "month" else year_label
-    orders = order_revenue(t, "order_date")
-    return (
-        orders.groupBy(label("order_date").alias("period"))
-        .agg(F.sum("order_value").cast("decimal(38,2)").alias("revenue"))
-    )
+    orders = order_revenue(t, "order_date", *by)
+    measures = [F.count(F.lit(1)).alias("orders")] if with_orders else []
+    measures.append(F.sum("order_value").cast("decimal(38,2)").alias("revenue"))
+    return orders.groupBy(label("order_date").alias("period"), *by).agg(*measures)
 
 
 def customer_cohorts(t: Tables) -> DataFrame:

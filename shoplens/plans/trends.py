@@ -15,13 +15,8 @@ from shoplens.tables import Tables
 
 def country_monthly_revenue(t: Tables) -> DataFrame:
     """Completed revenue and order count per shipping country and calendar month."""
-    orders = facts.order_revenue(t, "order_date", "shipping_country")
-    return orders.groupBy(
-        F.col("shipping_country").alias("country"), month_label("order_date").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("order_value").cast("decimal(38,2)").alias("revenue"),
-    )
+    revenue = facts.revenue_by_period(t, "month", by=["shipping_country"], with_orders=True)
+    return revenue.select(F.col("shipping_country").alias("country"), F.col("period").alias("month"), "orders", "revenue")
 
 
 def category_yoy_growth(t: Tables, base_year: int = 2022, compare_year: int = 2023) -> DataFrame:

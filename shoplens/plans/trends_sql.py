@@ -24,7 +24,7 @@ y AS (
 )
 SELECT category, CAST(ROUND(base, 2) AS DOUBLE) AS rev_2022, CAST(ROUND(cmp, 2) AS DOUBLE) AS rev_2023,
        CAST(ROUND(cmp - base, 2) AS DOUBLE) AS abs_growth, %s AS yoy_growth_pct
-FROM y WHERE base > 0 ORDER BY cmp - base DESC, category"""
+FROM y WHERE base > 0 ORDER BY yoy_growth_pct DESC, category"""
     % sql_pct("cmp - base", "base", 1, num_scale=2, den_scale=2)
 )
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -64,6 +66,23 @@ def _stored_schema(spark: SparkSession, path: str, fmt: str):
     return _STORED_SCHEMAS[key]
 
 
+def _check_fields(spark: SparkSession, path: str, table: str, fmt: str) -> None:
+    """Check the field names of a text table: the header of a CSV, in order, or the keys of JSON rows."""
+    declared = SCHEMAS[table].fieldNames()
+    if fmt == "csv":
+        stored = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+        if stored and stored != declared:
+            raise TableSchemaError("%s: columns are %s, declared %s" % (table, ", ".join(stored), ", ".join(declared)))
+    elif fmt == "json":
+        rows = spark.read.text(path)
+        for part in (rows.limit(1000), rows):  # all rows only if some column is in none of the first
+            keys = {r[0] for r in part.select(F.explode(F.json_object_keys("value"))).distinct().collect()}
+            missing = [c for c in declared if c not in keys]
+            if not missing or not keys:
+                return
+        raise TableSchemaError("%s: missing column %s" % (table, ", ".join(missing)))
+
+
 def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one table under its declared schema, after checking the stored schema."""
     path = table_path(folder, table, fmt)
@@ -79,7 +98,13 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
             reader = reader.options(**_CSV_OPTIONS).option("mode", "FAILFAST")
         elif fmt == "json":
             reader = reader.option("mode", "FAILFAST")
-        return reader.load(path)
+        _check_fields(spark, path, table, fmt)
+        rows = reader.load(path)
+        try:
+            rows.limit(100).collect()  # FAILFAST: the first rows must have the declared types
+        except (PySparkException, Py4JJavaError) as exc:
+            raise TableSchemaError("%s: a value is not of its declared type in %s (%s)" % (table, path, exc)) from exc
+        return rows
     except AnalysisException as exc:
         raise TableSchemaError("%s: cannot read %s (%s)" % (table, path, exc)) from exc
 
@@ -133,6 +158,8 @@ def write_tables(t: Tables, folder: str, fmt: str = "parquet") -> DataFrame:
             writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
         if fmt == "csv":
             writer = writer.options(**_CSV_OPTIONS)
+        elif fmt == "json":
+            writer = writer.option("ignoreNullFields", False)
         writer.save(table_path(folder, name, fmt))
     written = {name: read_table(spark, folder, name, fmt) for name in SCHEMAS}
     return row_counts(written)
@@ -171,12 +198,12 @@ def write_sales_by_month(sales: DataFrame, folder: str) -> DataFrame:
 
     Dynamic partition overwrite replaces only the months present in ``sales``;
     other months already in ``folder`` stay. Returns, per stored month, the
-    distinct line ids and their exact revenue, read back from the dataset.
+    number of lines and their exact revenue, read back from the dataset.
     """
     spark = sales.sparkSession
     with_month = sales.withColumn("month", month_label("order_date"))
     (
-        with_month.repartition("month")
+        with_month.hint("rebalance", F.col("month"))  # large months are split over several tasks and files
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
@@ -184,7 +211,7 @@ def write_sales_by_month(sales: DataFrame, folder: str) -> DataFrame:
     )
     stored = spark.read.schema(with_month.schema).parquet(folder)
     return stored.groupBy("month").agg(
-        F.count_distinct("item_id").alias("lines"),
+        F.count("item_id").alias("lines"),
         F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"),
     )
 
@@ -196,7 +223,7 @@ def write_partitioned(df: DataFrame, folder: str, by: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     (
-        df.repartition(*by)
+        df.hint("rebalance", *[F.col(c) for c in by])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

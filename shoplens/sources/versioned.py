@@ -76,6 +76,16 @@ def commit(spark: SparkSession, target: str, df: DataFrame, increments: Sequence
     return version
 
 
+def content_columns(df: DataFrame) -> list:
+    """Aggregates ``rows`` and ``hash`` that change when rows are added, removed or changed."""
+    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("hash")]
+
+
+def content_id(df: DataFrame) -> str:
+    """A short text that identifies the rows of ``df``, in any order."""
+    return "%s:%s" % tuple(df.agg(*content_columns(df)).first())
+
+
 def update_in_place(spark: SparkSession, target: str, change: Callable[[DataFrame], DataFrame], note: str) -> DataFrame:
     """Replace the table by ``change(current)`` as a new version, once per ``note``.
 

@@ -130,3 +130,56 @@ def test_command_line_runs_a_job(spark, odd, scratch_dir):
     cli.main(["category_profitability", odd, scratch_dir + "/out", "--format", "json"])
     saved = spark.read.json(scratch_dir + "/out")
     assert saved.count() == analyses.category_profitability(commerce.load_tables(spark, odd)).count()
+
+
+def _copy_orders(spark, folder, rows):
+    rows.write.mode("overwrite").parquet(folder + "/shop_orders.parquet")
+
+
+def test_orders_arriving_late_for_a_committed_date_are_loaded(spark, sf001, scratch_dir):
+    from shoplens import jobs
+    from shoplens.sources.storage import job_folder
+
+    orders = commerce.load_tables(spark, sf001).orders.orderBy("order_id").limit(300).checkpoint()
+    late = orders.orderBy("order_id").limit(1).first().order_id
+    _copy_orders(spark, scratch_dir, orders.filter(F.col("order_id") != late))
+    assert jobs.incremental_orders_upsert(spark, scratch_dir).count() == 299
+    _copy_orders(spark, scratch_dir, orders)
+    assert sorted(jobs.incremental_orders_upsert(spark, scratch_dir).collect()) == sorted(orders.collect())
+    target = job_folder(spark, "incremental_orders_upsert", scratch_dir) + "/orders"
+    versions = versioned.commit_log(spark, target).count()
+    jobs.incremental_orders_upsert(spark, scratch_dir)
+    assert versioned.commit_log(spark, target).count() == versions
+
+
+def test_new_status_events_are_applied_and_an_unchanged_run_writes_nothing(spark, sf001, scratch_dir):
+    from shoplens import jobs
+    from shoplens.sources.storage import job_folder
+
+    t = commerce.load_tables(spark, sf001)
+    _copy_orders(spark, scratch_dir, t.orders)
+    one = t.orders.first().order_id
+    log = t.status_log.filter(F.col("order_id") != one)
+    log.write.parquet(scratch_dir + "/shop_order_status_log.parquet")
+    assert jobs.apply_order_status_updates(spark, scratch_dir).filter(F.col("order_id") == one).first().status_changed_at is None
+    # an event made up for the test
+    event = spark.sql("SELECT -5L AS event_id, %dL AS order_id, 'cancelled' AS status, timestamp'2030-01-01' AS changed_at, 'web' AS source" % one)
+    event.write.mode("append").parquet(scratch_dir + "/shop_order_status_log.parquet")
+    assert jobs.apply_order_status_updates(spark, scratch_dir).filter(F.col("order_id") == one).first().status == "cancelled"
+    target = job_folder(spark, "apply_order_status_updates", scratch_dir) + "/orders"
+    versions = versioned.commit_log(spark, target).count()
+    jobs.apply_order_status_updates(spark, scratch_dir)
+    assert versioned.commit_log(spark, target).count() == versions
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_tables_with_other_columns_are_refused(spark, sf001, scratch_dir, fmt):
+    orders = commerce.load_tables(spark, sf001).orders.limit(20)
+    swapped = orders.select("customer_id", "order_id", "order_date", "status", "shipping_country")
+    mistyped = orders.withColumn("order_id", F.concat(F.lit("no-"), "order_id"))
+    cases = [orders.drop("status"), mistyped] + ([swapped] if fmt == "csv" else [])
+    for i, rows in enumerate(cases):
+        folder = "%s/%d" % (scratch_dir, i)
+        rows.write.option("header", True).format(fmt).save(folder + "/shop_orders")
+        with pytest.raises(commerce.TableSchemaError, match="shop_orders"):
+            commerce.read_table(spark, folder, "shop_orders", fmt)
