@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import join_ids, saved
+from shoplens.llm.tables import join_ids, saved, set_aside
 from shoplens.llm.words import ALPHANUMERIC, Words, slices, windows
 
 SEED_WORDS = 3
@@ -212,8 +212,9 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> Data
 
     A row without a doc_id cannot be named in the findings and stays.
     """
-    leaked = leaked_items(documents, benchmark, **options).select(F.col("doc_id").alias("_leaked")).distinct()
-    return join_ids(documents, saved(leaked, "leaked_documents"), F.col("_leaked") == documents["doc_id"], "left_anti")
+    leaked = leaked_items(documents, benchmark, **options).select("doc_id").distinct()
+    rows = set_aside(documents, "doc_id")
+    return join_ids(rows, saved(leaked, "leaked_documents"), "doc_id", "left_anti").select(*rows.columns).toDF(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

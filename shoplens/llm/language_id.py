@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from shoplens.llm.tables import saved
+from shoplens.llm.tables import saved, set_aside
 from shoplens.llm.words import SpanHasher, Words, slices
 
 TRAIN_DOCUMENTS = 5_000  # labelled texts to learn from, about; more hardly changes the result
@@ -286,8 +286,10 @@ def in_known_language(documents: DataFrame, vocabulary: str | None = None, *, mi
 
     Texts without a letter go, and texts whose best language scores below ``min_score``.
     """
-    found = identify(documents, _trained_on(documents, vocabulary), keep=tuple(documents.columns))
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= min_score)).select(*documents.columns)
+    model = _trained_on(documents, vocabulary)
+    rows = set_aside(documents, "text")
+    found = identify(rows, model, keep=tuple(rows.columns))
+    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= min_score)).select(*rows.columns).toDF(*documents.columns)
 
 
 def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,11 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import join_ids, saved
+from shoplens.llm.tables import join_ids, saved, set_aside
 from shoplens.operators.positions import global_positions
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
+_NEW = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
 BUCKET_ROWS = 500  # at least; more when the corpus has more rows than the cluster has tasks for
 
 
@@ -67,8 +68,10 @@ def copy_counts(
     ``mix_size``, ``mix_source_size`` and ``mix_target`` (words of the
     document's source, and how many the mix wants of it) and ``mix_copies``, from 0 to
     ``most`` rounded up. A null ``source`` is a source of its own. Reruns give the
-    same counts; rows that tie in size and repeat an id may swap theirs.
+    same counts; input columns named like the new ones are replaced. Rows that tie in size and repeat an id may swap theirs.
     """
+    documents = documents.drop(*_NEW)
+    columns, documents = documents.columns, set_aside(documents, "doc_id", "source", "text")
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     docs = documents.withColumn("mix_size", F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long"))
@@ -107,14 +110,17 @@ def copy_counts(
         join_ids(docs.withColumn("_row", row), starts, ["_source", "_bucket"], "inner")
         .withColumn("_at", F.col("_start") + F.col("_row"))
         .withColumn("mix_copies", F.least(passed, F.ceil("_rate")).cast("int"))
-        .select(*[documents[c] for c in documents.columns], "mix_size", "mix_source_size", "mix_target", "mix_copies")
+        .select(*documents.columns, *_NEW)
+        .toDF(*columns, *_NEW)
     )
 
 
 def mixed(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as ``copy_counts`` says, with the columns given."""
+    columns, documents = documents.columns, set_aside(documents, "doc_id", "source", "text")
     counted = copy_counts(documents, **options)
-    return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))).select(*documents.columns)
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))
+    return counted.withColumn("copy", copies).select(*documents.columns).toDF(*columns)
 
 
 def words_taken_by_mix(spark: SparkSession, folder: str) -> DataFrame:

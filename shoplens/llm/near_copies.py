@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import connected_groups, join_ids, saved
+from shoplens.llm.tables import connected_groups, join_ids, saved, set_aside
 from shoplens.llm.words import Words, mix, slices, windows
 
 KEYS = 16
@@ -281,8 +281,9 @@ def keep_one_of_each_group(documents: DataFrame, **options) -> DataFrame:
     Columns and rows are otherwise as given; options are those of ``near_copy_groups``.
     """
     groups = near_copy_groups(documents, **options)
-    extra = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return join_ids(documents, extra, F.col("_extra") == documents["doc_id"], "left_anti")
+    extra = groups.filter("component_id <> doc_id").select("doc_id").distinct()
+    rows = set_aside(documents, "doc_id")
+    return join_ids(rows, saved(extra, "extra_copies"), "doc_id", "left_anti").select(*rows.columns).toDF(*documents.columns)
 
 
 def documents_by_near_copy_group(spark: SparkSession, folder: str) -> DataFrame:

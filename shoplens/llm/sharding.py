@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.tables import set_aside
+
 SHARDS = 40
 BLOCK_ROWS = 1_000_000
 _BLOCKS = "partition int, shard_ends array<long>, block_ends array<array<long>>"
@@ -49,13 +51,14 @@ def sharded(rows: DataFrame, shards: int = SHARDS, *, seed: int = 5, block_rows:
     Shard sizes differ by one row at most. The place of a row depends only on
     the table's contents, the seed and the number of shuffle partitions, so
     reruns agree; rows equal in all columns are interchangeable. Nulls are
-    values like any other, and an empty table stays empty. Columns of the input
-    must not be named ``shard`` or ``slot``; others are kept as they are.
+    values like any other, and an empty table stays empty. Input columns named
+    ``shard`` or ``slot`` are replaced; others are kept as they are.
     """
+    rows = rows.drop("shard", "slot")
+    columns, rows = rows.columns, set_aside(rows)
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = ["`%s`" % c.replace("`", "``") for c in rows.columns]
-    spot = F.xxhash64(F.lit(seed), *names)
+    spot = F.xxhash64(F.lit(seed), *rows.columns)
     placed = rows.withColumn("_spot", spot).withColumn("_partition", F.pmod("_spot", F.lit(partitions)).cast("int"))
     counts = {r[0]: r[1] for r in placed.groupBy("_partition").count().collect()}  # one row per partition
     held = [counts.get(i, 0) for i in range(partitions)]
@@ -77,7 +80,7 @@ def sharded(rows: DataFrame, shards: int = SHARDS, *, seed: int = 5, block_rows:
     again = Window.partitionBy("shard", "_block").orderBy(F.xxhash64(F.lit(seed + 1), "_spot"), "_spot")
     start = F.element_at(F.element_at(block_starts, F.col("shard") + 1), F.col("_block") + 1)
     slot = (F.row_number().over(again) - 1 + start).cast("long")
-    return dealt.select(*names, "shard", "_block", "_spot").withColumn("slot", slot).select(*names, "shard", "slot")
+    return dealt.withColumn("slot", slot).select(*rows.columns, "shard", "slot").toDF(*columns, "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """``df`` with plain names for all columns but those ``used``, so that none clashes with an operator's own.
+
+    Columns stay in their order; ``toDF`` with the old names brings these back.
+    """
+    return df.toDF(*[c if c in used else "other_%d" % i for i, c in enumerate(df.columns)])
+
+
 def join_ids(df: DataFrame, ids: DataFrame, on, how: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join to a narrow table, broadcast only after counting that it is small; else a shuffled join."""
     if ids.limit(max_rows + 1).count() <= max_rows:

@@ -79,7 +79,7 @@ class SpanHasher:
 
     def __init__(self, raw: np.ndarray):
         if len(self._up) <= len(raw):
-            size = max(len(raw) + 1, 2 * SLICE_BYTES)
+            size = max(len(raw) + 1, SLICE_BYTES + 1)
             SpanHasher._up = _powers(int(_BASE), size)
             SpanHasher._down = _powers(pow(int(_BASE), -1, 2**64), size)
         self._sums = np.zeros(len(raw) + 1, dtype=np.uint64)
