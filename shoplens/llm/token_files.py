@@ -22,7 +22,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ from shoplens.sources.storage import run_folder
 _HEAD, _DOC = struct.Struct("<QI"), struct.Struct("<qB")
 _NO_ID = 128
 _MARK = "§"  # parts words that are encoded together
+_TOGETHER = 5_000  # words encoded in one call
 _INDEX_ENTRY = 16
 READ_FRAMES = 20_000
 
@@ -52,11 +53,16 @@ class CachedEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Token ids are then those of the words in a row, and each distinct word is
-    encoded once per task. The cache starts afresh at ``most`` words.
+    encoded once. The cache starts afresh at ``most`` words.
     """
 
     def __init__(self, path: str, most: int = 2_000_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self._tokenizer, self._most = Tokenizer.from_file(path), most
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._mark = self._encode([_MARK])[0]
         self._forget()
 
@@ -67,22 +73,36 @@ class CachedEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and the count of each word."""
-        plain = [w for w in words if _MARK not in w]
-        found = iter(())
-        if len(self._mark) == 1 and plain:
-            joined = np.array(self._encode([f" {_MARK} ".join([*plain, ""])])[0], dtype=np.uint32)
-            ends = np.flatnonzero(joined == self._mark[0])
-            if len(ends) == len(plain):
-                if len(plain) == len(words):
-                    counts = np.diff(ends, prepend=-1) - 1
-                    return np.delete(joined, ends), counts
-                found = iter(np.split(joined, ends + 1))
-                pieces = [next(found)[:-1] if _MARK not in w else np.array(self._encode([w])[0], np.uint32) for w in words]
-                return np.concatenate(pieces), np.array([len(p) for p in pieces])
-        pieces = self._encode(words)
-        return np.array([i for p in pieces for i in p], dtype=np.uint32), np.array([len(p) for p in pieces])
+    def _encode_some(self, words: list[str], plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids in a row and counts of a few words, encoded as one text.
+
+        Plain words, of letters only, end where a word-end token stands; others are parted by a mark.
+        """
+        ids = np.array(self._encode([" ".join(words) if plain else (" %s " % _MARK).join([*words, ""])])[0], dtype=np.uint32)
+        if plain:
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        elif len(self._mark) == 1:
+            ends = np.flatnonzero(ids == self._mark[0])
+            if len(ends) == len(words) and not any(_MARK in w for w in words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        each = self._encode(words)  # the parts cannot be told apart
+        return np.array([i for ids in each for i in ids], dtype=np.uint32), np.array([len(ids) for ids in each], dtype=np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids in a row, and where each word's ids start and how many they are."""
+        letters = np.array([w.isalpha() for w in words])
+        starts, counts, pieces, at = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
+        for plain in (True, False):
+            chosen = np.flatnonzero(letters == plain)
+            for low in range(0, len(chosen), _TOGETHER):
+                some = chosen[low : low + _TOGETHER]
+                ids, count = self._encode_some([words[i] for i in some], plain)
+                starts[some], counts[some] = at + np.cumsum(count) - count, count
+                pieces.append(ids)
+                at += len(ids)
+        return np.concatenate(pieces), starts, counts
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and where each text starts (and the last one ends)."""
@@ -97,8 +117,8 @@ class CachedEncoder:
         if new.any():
             raw = words.raw.tobytes()
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-            ids, counts = self._encode_words([raw[a:b].decode("utf-8", "replace") for a, b in spans])
-            starts = np.cumsum(counts) - counts + len(self._ids)
+            ids, starts, counts = self._encode_words([raw[a:b].decode("utf-8", "replace") for a, b in spans])
+            starts += len(self._ids)
             self._ids = np.concatenate([self._ids, ids])
             self._start = np.insert(self._start, at[new], starts)
             self._count = np.insert(self._count, at[new], counts)
@@ -110,6 +130,12 @@ class CachedEncoder:
         return out, np.append(0, ends)[words.first]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> CachedEncoder:
+    """One encoder per Python worker, so that its words are known to the next task too."""
+    return CachedEncoder(path)
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
@@ -127,7 +153,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
         if not batch.num_rows:
             continue
         if data is None:
-            encoder = CachedEncoder(tokenizer)
+            encoder = shared_encoder(tokenizer)
             store.create_dir(path, recursive=True)
             data = store.open_output_stream("%s/%s.records" % (path, name))
             index = store.open_output_stream("%s/%s.index" % (path, name))
