@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.labels import month_label
+from shoplens.functions.labels import date_lit, month_label
+from shoplens.operators.joins import join_dimension
 from shoplens.plans import facts
-from shoplens.plans.analyses import customer_months
 from shoplens.tables import COMPLETED, Tables
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++ with 2^14 registers).
@@ -93,22 +93,24 @@ def approx_cohort_retention(
 ) -> DataFrame:
     """Cohort retention with sketch-estimated distinct customers per cohort and month.
 
-    Customers' active months come from one map-side-combined aggregation (no
-    join of orders to cohorts); distinct customers per (cohort, month) and per
-    cohort are then counted with HyperLogLog++ sketches, which merge partially
-    on the map side.
+    The members of the chosen cohorts, one row each, meet the orders placed
+    since the first cohort month. Distinct customers are counted from those
+    orders with HyperLogLog++ sketches, which merge on the map side; while the
+    members fit a broadcast, no order is shuffled.
     """
-    members = customer_months(t).filter(F.col("cohort_month").between(first, last))
-    active = members.groupBy("cohort_month", "order_month").agg(
+    month = month_label("order_date")
+    starts = facts.completed_orders(t, "customer_id", "order_date").groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
+    members = starts.select("customer_id", month.alias("cohort_month")).filter(F.col("cohort_month").between(first, last))
+    orders = facts.completed_orders(t, "customer_id", "order_date", where=F.col("order_date") >= date_lit(first + "-01"))
+    orders = orders.select("customer_id", month.alias("order_month"))
+    active = join_dimension(orders, members, "customer_id").groupBy("cohort_month", "order_month").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers")
     )
-    sizes = (
-        members.filter(F.col("order_month") == F.col("cohort_month"))
-        .groupBy("cohort_month")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("cohort_size"))
+    # every member is active in its own cohort month, so that row holds the cohort size
+    size = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
     )
-    joined = active.join(sizes, "cohort_month")
-    return joined.select(
+    return active.withColumn("cohort_size", size).select(
         "cohort_month",
         "order_month",
         "cohort_size",

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from shoplens.plans import analyses
+from shoplens.plans import analyses, models
 from shoplens.tables import SCHEMAS, Tables
 
 CUSTOMERS = [(1, "US", "retail"), (2, "US", "retail"), (3, "UK", "wholesale"), (4, "France", "wholesale"), (5, "UK", "enterprise")]
@@ -187,3 +187,8 @@ def test_tiles_with_buyers_not_divisible_by_four(spark, shop):
     )
     got = rows(analyses.ltv_quartiles_by_segment(t))
     assert [(r[0], r[1], r[2]) for r in got] == [("retail", 1, 1), ("retail", 3, 1), ("wholesale", 2, 1)]
+
+
+def test_days_between_first_and_second_order(shop):
+    got = models.first_orders(shop).select("customer_id", "order_count", "days_to_next").orderBy("customer_id")
+    assert rows(got) == [(1, 3, 54), (2, 1, None), (3, 2, 216), (4, 1, None)]
