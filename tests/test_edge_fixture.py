@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from shoplens.plans import analyses, models
+from shoplens.plans import analyses, customers, models, trends
 from shoplens.tables import SCHEMAS, Tables
 
 CUSTOMERS = [(1, "US", "retail"), (2, "US", "retail"), (3, "UK", "wholesale"), (4, "France", "wholesale"), (5, "UK", "enterprise")]
@@ -192,3 +192,17 @@ def test_tiles_with_buyers_not_divisible_by_four(spark, shop):
 def test_days_between_first_and_second_order(shop):
     got = models.first_orders(shop).select("customer_id", "order_count", "days_to_next").orderBy("customer_id")
     assert rows(got) == [(1, 3, 54), (2, 1, None), (3, 2, 216), (4, 1, None)]
+
+
+def test_lapsed_buyers(shop):
+    got = customers.lapsed_buyers(shop, as_of="2023-03-01", days=30).select("customer_id", "days_since", "revenue")
+    # customer 2's later order has no lines and customer 1 bought nine days before; customer 3 28 days before
+    assert rows(got.orderBy("customer_id")) == [(2, 394, 40), (4, 243, 40)]
+
+
+def test_order_status_mix_by_month(shop):
+    got = rows(trends.order_status_mix_by_month(shop))
+    assert [r[:3] for r in got if r[0] in ("2021-12", "2022-01", "2023-02", "2023-05")] == [
+        ("2021-12", "cancelled", 1), ("2022-01", "completed", 2), ("2023-02", "completed", 2), ("2023-05", "processing", 1)
+    ]
+    assert all(r[3] == 100 for r in got)
