@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.labels import utc_day
 
-from shoplens.plans import analyses, approx, baskets, customers, facts, models, quality, returns, status, trends
+from shoplens.plans import analyses, approx, baskets, customers, facts, flows, models, quality, returns, status, trends
 from shoplens.sources import commerce, generate, versioned
 from shoplens.sources.storage import job_folder
 from shoplens.streaming import jobs as streams
@@ -268,6 +268,33 @@ def export_report_results(spark: SparkSession, folder: str) -> DataFrame:
         shared.unpersist()
 
 
+# --- revenue and order flows ---------------------------------------------------------
+
+
+def gross_to_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.gross_to_net_revenue(_tables(spark, folder))
+
+
+def restate_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.restate_revenue(_tables(spark, folder))
+
+
+def order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.order_backlog_by_day(_tables(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.revenue_bridge(_tables(spark, folder))
+
+
+def next_order_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.next_order_categories(_tables(spark, folder))
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.revenue_cube(_tables(spark, folder))
+
+
 # --- merges and upserts --------------------------------------------------------------
 
 
