@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.labels import utc_day
 
-from shoplens.plans import analyses, approx, baskets, customers, facts, flows, models, quality, returns, status, trends
+from shoplens.plans import analyses, approx, baskets, customers, demand, facts, flows, models, quality, returns, status, trends, warehouse
 from shoplens.sources import commerce, generate, versioned
 from shoplens.sources.storage import job_folder
 from shoplens.streaming import jobs as streams
@@ -295,6 +295,30 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     return flows.revenue_cube(_tables(spark, folder))
 
 
+# --- tables for other teams -----------------------------------------------------------
+
+
+def build_sales_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes dimensions and the sales fact table to the job folder; returns the fact table."""
+    return warehouse.build_sales_warehouse(_tables(spark, folder), job_folder(spark, "build_sales_warehouse", folder))
+
+
+def merge_duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each account's person and the orders per person to the job folder; returns the persons."""
+    return warehouse.merge_duplicate_accounts(_tables(spark, folder), job_folder(spark, "merge_duplicate_accounts", folder))
+
+
+# --- demand ---------------------------------------------------------------------------
+
+
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.forecast_product_demand(_tables(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.recommend_products(_tables(spark, folder))
+
+
 # --- merges and upserts --------------------------------------------------------------
 
 
