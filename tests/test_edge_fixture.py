@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from shoplens.plans import analyses, customers, models, trends
+from shoplens.plans import analyses, customers, flows, models, trends
 from shoplens.tables import SCHEMAS, Tables
 
 CUSTOMERS = [(1, "US", "retail"), (2, "US", "retail"), (3, "UK", "wholesale"), (4, "France", "wholesale"), (5, "UK", "enterprise")]
@@ -206,3 +206,47 @@ def test_order_status_mix_by_month(shop):
         ("2021-12", "cancelled", 1), ("2022-01", "completed", 2), ("2023-02", "completed", 2), ("2023-05", "processing", 1)
     ]
     assert all(r[3] == 100 for r in got)
+
+
+def test_gross_to_net_revenue(shop):
+    got = {r[0]: [int(v) for v in r[1:]] for r in rows(flows.gross_to_net_revenue(shop))}
+    # order 1 (90) has two returns and counts once; returned order 7 was cancelled, so nothing of it is taken off
+    assert got["2022-01"] == [130, 0, 0, 0, 130, 90, 40]
+    assert got["2021-12"] == [50, 50, 0, 0, 0, 0, 0]
+    assert got["2023-05"] == [10, 0, 10, 0, 0, 0, 0]
+
+
+def test_revenue_bridge(shop):
+    got = {r[:2]: (r[2], *map(int, r[3:])) for r in rows(flows.revenue_bridge(shop))}
+    # customer 1: 100 then 30; customer 2: 40, then nothing; customer 3: 90 then 20; customer 4: 40, then nothing
+    assert got == {
+        ("retail", "shrunk"): (1, 100, 30, -70),
+        ("retail", "lost"): (1, 40, 0, -40),
+        ("wholesale", "shrunk"): (1, 90, 20, -70),
+        ("wholesale", "lost"): (1, 40, 0, -40),
+    }
+
+
+def test_next_order_categories(shop):
+    got = {r[:2]: r[2:] for r in rows(flows.next_order_categories(shop))}
+    # customer 1: Books and Sports, Books 54 days later, Books 352 days later; customer 3: Sports, Beauty 216 days later
+    assert got == {
+        ("Books", "Books"): (2, 100.0, 203.0),
+        ("Sports", "Books"): (1, 50.0, 54.0),
+        ("Sports", "Beauty"): (1, 50.0, 216.0),
+    }
+
+
+def test_order_backlog_by_day(spark, shop):
+    # made up for the test: order 1 waits two days, order 2 opens and closes within one
+    at = dt.datetime.fromisoformat
+    log = [
+        (1, 1, "processing", at("2023-01-01T10:00:00+00:00"), "web"),
+        (2, 2, "processing", at("2023-01-02T10:00:00+00:00"), "web"),
+        (3, 2, " Completed", at("2023-01-02T12:00:00+00:00"), "web"),
+        (4, 1, "completed", at("2023-01-03T00:00:00+00:00"), "web"),
+        (4, 1, "completed", at("2023-01-03T00:00:00+00:00"), "web"),
+    ]
+    t = Tables(status_log=spark.createDataFrame(log, SCHEMAS["shop_order_status_log"]))
+    got = [(r.day.day, r.opened, r.closed, r.open_orders) for r in flows.order_backlog_by_day(t).orderBy("day").collect()]
+    assert got == [(1, 1, 0, 1), (2, 0, 0, 1), (3, 0, 1, 0)]
