@@ -225,23 +225,19 @@ def test_repeated_lines_stay_once(spark, nothing):
     out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, removed_lines long"))
     got = {r.doc_id: (r.text, r.removed_lines) for r in out.collect()}
     assert got[1] == (rows[0][1], 0) and got[2] == ("other words of two", 1)
-    assert got[3] in (("ok\nok", 1), (rows[2][1], 0))  # one changed word: usually, not always, found
+    assert got[3] == ("ok\nok", 1)
     assert got[4] == (None, 0) and got[5] == ("", 0)
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
-@pytest.mark.parametrize("classes", [0, 10**6, 10**9, 10**12])
-def test_simhash_blocks_cover_all_bits_and_keep_unrelated_lines_apart(classes):
-    blocks = line_dedup.simhash_blocks(classes)
-    assert [bit for first, width in blocks for bit in range(first, first + width)] == list(range(64))
-    agreeing = sum(sorted(width for _, width in blocks)[: len(blocks) - line_dedup.SURE_BITS])
-    assert classes <= 2**agreeing / 2
-
-
-def test_near_lines_meet_under_narrower_blocks_too(spark, monkeypatch):
-    line = invented(random.Random(13), 200)
-    near = line.replace(line.split()[30], "changed", 1)
-    documents = spark.createDataFrame([(1, line), (2, near), (3, invented(random.Random(14), 200))], "doc_id long, text string")
-    blocks = line_dedup.simhash_blocks(10**9)
-    monkeypatch.setattr(line_dedup, "simhash_blocks", lambda classes: blocks)
-    assert {r.doc_id: r.removed_lines for r in line_dedup.without_repeated_lines(documents).collect()} == {1: 0, 2: 1, 3: 0}
+def test_every_pair_of_near_equal_lines_ends_in_one_group(spark):
+    rng = random.Random(13)
+    rows = []
+    for k in range(150):  # made-up lines, each with a copy in which as many words are replaced as may be
+        words = invented(rng, rng.randint(5, 60)).split()
+        other = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 5):
+            other[at] = invented(rng, 1) + "x"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(other))]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.removed_lines for r in out.collect()} == {i: i % 2 for i in range(300)}
