@@ -230,7 +230,9 @@ def test_repeated_lines_stay_once(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
-def test_every_pair_of_near_equal_lines_ends_in_one_group(spark):
+@pytest.mark.parametrize("meeting", [line_dedup.MEETING, 2])
+def test_every_pair_of_near_equal_lines_ends_in_one_group(spark, monkeypatch, meeting):
+    monkeypatch.setattr(line_dedup, "MEETING", meeting)  # with 2, words are as crowded as in a large corpus
     rng = random.Random(13)
     rows = []
     for k in range(150):  # made-up lines, each with a copy in which as many words are replaced as may be
@@ -241,3 +243,16 @@ def test_every_pair_of_near_equal_lines_ends_in_one_group(spark):
         rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(other))]
     out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.removed_lines for r in out.collect()} == {i: i % 2 for i in range(300)}
+
+
+def test_many_versions_of_one_line_stay_once(spark):
+    rng = random.Random(17)
+    line = invented(rng, 20).split()
+    rows = []
+    for k in range(400):  # made-up versions of one line, each with two words of its own
+        words = list(line)
+        for at in rng.sample(range(20), 2):
+            words[at] = "w%dx%d" % (k, at)
+        rows.append((k, " ".join(words)))
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.doc_id for r in out.filter("removed_lines = 0").collect()] == [0]
