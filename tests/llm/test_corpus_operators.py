@@ -225,11 +225,17 @@ def test_repeated_lines_stay_once(spark, nothing):
     out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, removed_lines long"))
     got = {r.doc_id: (r.text, r.removed_lines) for r in out.collect()}
     assert got[1] == (rows[0][1], 0) and got[2] == ("other words of two", 1)
-    assert got[3] == ("ok\nok", 1)
+    assert got[3] == ("ok", 2)
     assert got[4] == (None, 0) and got[5] == ("", 0)
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_stay_once(spark):
+    rows = [(1, "Read more\n这是一个没有空格的完整句子"), (2, "read more!\nown\n这是一个没有空格的完整句子"), (3, "more read\n \n")]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {1: rows[0][1], 2: "own", 3: rows[2][1]}
+
+
 @pytest.mark.parametrize("meeting", [line_dedup.MEETING, 2])
 def test_every_pair_of_near_equal_lines_ends_in_one_group(spark, monkeypatch, meeting):
     monkeypatch.setattr(line_dedup, "MEETING", meeting)  # with 2, words are as crowded as in a large corpus
