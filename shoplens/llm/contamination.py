@@ -3,7 +3,9 @@
 Word 3-grams of the benchmark are seeds. A first pass counts in how many
 documents each occurs; an item keeps the grams that are rare in the corpus
 and, wherever it has none, the rarest gram of every few, so common phrases
-start few alignments and no stretch of an item is left without a seed. A
+start few alignments and no stretch of an item is left without a seed.
+Documents that hold a good part of an item, its verbatim and edited copies, do
+not count for its grams, so an item keeps its seeds however widely it leaked. A
 second pass looks the seeds up in every document and aligns the words around
 each hit with the item (Smith-Waterman), which tolerates replaced, added and
 missing words. An item counts as leaked when the alignment reaches
@@ -31,6 +33,8 @@ from shoplens.llm.words import ALPHANUMERIC, Words, slices, windows
 SEED_WORDS = 3
 WINDOW = 3  # an item keeps at least the rarest of every 3 neighbouring grams
 RARE_SHARE = 0.001  # a gram found in at most this share of the documents is rare
+COPY_SHARE = 0.2  # a document with this share of an item's grams, and two at least, is taken for a copy of it
+GRAM_ITEMS = 64  # copies are looked for among so many of the items that share a gram
 BLOCK_BYTES = 32_000_000  # benchmark text handled at once
 MATCH, MISMATCH, GAP = 2, -1, 1
 _FILTER_BITS = 22
@@ -77,7 +81,11 @@ class Items:
         self.at = np.flatnonzero(inside) - self.first[self.item]
 
     def all_seeds(self) -> Seeds:
-        return Seeds(self.grams, self.item, self.at)
+        """Every distinct gram of each item once."""
+        order = np.lexsort((self.item, self.grams))
+        grams, item = self.grams[order], self.item[order]
+        new = np.append(True, (grams[1:] != grams[:-1]) | (item[1:] != item[:-1]))[: len(order)]
+        return Seeds(grams[new], item[new], self.at[order][new])
 
     def rare_seeds(self, counts: dict[int, int], documents: int) -> Seeds:
         found = np.array([counts.get(g, 0) for g in self.grams.view(np.int64).tolist()], dtype=np.int64)
@@ -91,16 +99,32 @@ class Items:
         return Seeds(self.grams[keep], self.item[keep], self.at[keep])
 
 
+def _outside_copies(text: np.ndarray, low: np.ndarray, high: np.ndarray, seeds: Seeds, grams_of: np.ndarray) -> np.ndarray:
+    """Whether each gram (seeds ``low`` to ``high``) of a text is there without a copy of an item that holds it."""
+    width = np.minimum(high - low, GRAM_ITEMS)
+    each = np.repeat(np.arange(len(low)), width)
+    item = seeds.item[np.arange(len(each)) - np.repeat(np.cumsum(width) - width, width) + low[each]]
+    _, pair, held = np.unique(text[each] * len(grams_of) + item, return_inverse=True, return_counts=True)
+    copied = held[pair] >= np.maximum(2, COPY_SHARE * grams_of[item])
+    outside = np.ones(len(low), dtype=bool)
+    outside[each[copied]] = False
+    return outside
+
+
 def _count_seeds(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     seeds = shared.value
+    grams_of = np.bincount(seeds.item)
     total = np.zeros(len(seeds.grams), dtype=np.int64)
     for batch in batches:
         for start, stop in slices(batch.column(1)):
             words = _folded(batch.column(1).slice(start, stop - start))
-            spot, low, _ = seeds.find(words, words.hashes())
+            spot, low, high = seeds.find(words, words.hashes())
+            if not len(spot):
+                continue
             text = np.searchsorted(words.first, spot, "right")
-            once = np.unique(text * len(total) + low) if len(low) else low
-            total += np.bincount(once % max(1, len(total)), minlength=len(total))
+            _, once = np.unique(text * len(total) + low, return_index=True)
+            text, low, high = text[once], low[once], high[once]
+            total += np.bincount(low[_outside_copies(text, low, high, seeds, grams_of)], minlength=len(total))
     hit = np.flatnonzero(total)
     yield pa.RecordBatch.from_pydict({"gram": pa.array(seeds.grams[hit].view(np.int64)), "found": pa.array(total[hit])})
 

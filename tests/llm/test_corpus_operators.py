@@ -87,6 +87,16 @@ def test_edited_benchmark_items_are_found_and_others_left_alone(spark, nothing):
     assert contamination.leaked_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_of_widely_leaked_items_are_found(spark):
+    rng = random.Random(19)
+    item = invented(rng, 30)
+    edited = " ".join(invented(rng, 1) + "x" if k % 5 == 4 else w for k, w in enumerate(item.split()))
+    texts = [item] * 20 + [edited] + [None] * 3 + [invented(rng, 100) for _ in range(100)]  # made-up leaks
+    documents = spark.createDataFrame([(i, t and invented(rng, 40) + " " + t) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, invented(rng, 30))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.leaked_items(documents, benchmark).collect()} == {(i, 1) for i in range(21)}
+
+
 def test_mix_keeps_to_targets_and_copies(documents, rows, nothing):
     counted = mixing.copy_counts(documents).collect()
     sizes = Counter()
