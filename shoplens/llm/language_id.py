@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from shoplens.llm.tables import saved, set_aside
+from shoplens.llm.tables import join_ids, saved, set_aside
 from shoplens.llm.words import SpanHasher, Words, slices
 
-TRAIN_DOCUMENTS = 5_000  # labelled texts to learn from, about; more hardly changes the result
+TRAIN_DOCUMENTS = 3_000  # labelled texts to learn from in each language, about; more hardly changes the result
 ROUNDS = 3
 CHUNK = 32
 LONGEST_PIECE = 12
@@ -179,18 +179,25 @@ def _expected(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBa
     yield pa.RecordBatch.from_pydict({"place": pa.array(place), "language": pa.array(language), "n": pa.array(total[place, language])})
 
 
+def _some_of_each_language(rows: DataFrame, documents: int) -> DataFrame:
+    """About ``documents`` rows of each ``lang``, one text at least."""
+    place = F.shiftrightunsigned(F.xxhash64("text"), 1)  # evenly spread from 0 to 2^63
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("least"))
+    share = F.when(F.col("n") > documents, documents / F.col("n")).otherwise(1.0)
+    limits = saved(sizes.select("lang", F.greatest("least", (share * 2.0**63).cast("long")).alias("last")), "language_sizes")
+    return join_ids(rows, limits, "lang", "inner").filter(place <= F.col("last")).select("lang", "text")
+
+
 def train(labelled: DataFrame, vocabulary: str, *, documents: int = TRAIN_DOCUMENTS, rounds: int = ROUNDS) -> LanguageModel | None:
     """Learn piece probabilities from ``text`` and ``lang``; None if no row has both.
 
-    Learns from about ``documents`` rows, chosen by a hash of the text; the sample
-    bounds the work, not what is classified later.
+    Learns from about ``documents`` rows of each language, chosen by a hash of the
+    text, and from all rows of a language that has fewer, so that rare languages
+    are learned in a corpus of any size.
     """
     spark = labelled.sparkSession
     rows = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    every = rows.count()
-    if every > documents:
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * documents / every) + 1)
-    words = rows.mapInArrow(_word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = _some_of_each_language(rows, documents).mapInArrow(_word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = saved(words, "language_words")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
     if not languages:

@@ -170,6 +170,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark, nothing):
     assert language_id.predicted_languages(nothing).count() == 0
 
 
+def test_rare_languages_are_learned_in_a_large_corpus(spark):
+    rows = [("the and ing %d" % i, "aa") for i in range(2000)] + [("der und sch", "bb"), ("les des une", "cc")]  # made-up labels
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), vocabulary, documents=20, rounds=1)
+    assert model.languages == ["aa", "bb", "cc"]
+
+
 def test_text_measures_equal_brute_force(documents, rows, nothing):
     for r in host_quality.judged_texts(documents).collect():
         text = rows[r.doc_id][1] or ""
