@@ -35,6 +35,8 @@ LONGEST_PIECE = 12
 OTHER_BYTE = 1e-6  # probability of a byte that no piece covers, alike for all languages
 PRIOR_COUNT = 0.05
 CONFIDENT_WORDS = 20  # longer texts are scored as if they had so many words, so the score stays a measure of mixture
+USUAL_DOCUMENTS = 500  # held-out texts that show how well texts of a language fit it, about
+FOREIGN_FIT = 3.0  # a text this far below the usual log probability per letter (20 times less likely) is in no known language
 CACHE_WORDS = 1_000_000
 _FILTER_BITS = 20
 
@@ -236,6 +238,9 @@ def _identify(batches: Iterator[pa.RecordBatch], shared, text_at: int, kept: int
             total = np.zeros((len(column), len(model.languages)))
             for k in range(len(model.languages)):
                 total[:, k] = np.bincount(text, weights=each[:, k], minlength=len(column))
+            chars = np.cumsum(np.append(0, (words.raw & 0xC0) != 0x80))
+            letters = np.bincount(text, weights=chars[ends] - chars[starts], minlength=len(column))
+            fit = total.max(axis=1) / np.maximum(1, letters)
             total *= np.minimum(1.0, CONFIDENT_WORDS / np.maximum(1, np.bincount(text, minlength=len(column))))[:, None]
             chance = np.exp(total - total.max(axis=1, keepdims=True))
             best = chance.argmax(axis=1)
@@ -246,26 +251,29 @@ def _identify(batches: Iterator[pa.RecordBatch], shared, text_at: int, kept: int
                     *part.columns[:kept],
                     pa.array(names[np.where(readable, best, -1)].tolist(), pa.string()),
                     pa.array(np.where(readable, score, 0.0)),
+                    pa.array(fit),
                 ],
-                names=[*part.schema.names[:kept], "_lang_pred", "_score"],
+                names=[*part.schema.names[:kept], "_lang_pred", "_score", "_fit"],
             )
 
 
 def identify(documents: DataFrame, model: LanguageModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of every row with ``lang_pred`` and ``score`` (0 to 1), from ``text`` alone.
+    """The ``keep`` columns of every row with ``lang_pred``, ``score`` (0 to 1) and ``fit``, from ``text`` alone.
 
+    The score compares the known languages with each other; ``fit``, the mean log
+    probability of a letter in the predicted one, tells whether it is any of them.
     A text that is null or has no letter is ``und`` with score 0, as is every
     text without a model. Ties go to the first language in code point order.
     """
     columns = ["`%s`" % c.replace("`", "``") for c in keep]
     texts = documents.select(*columns) if "text" in keep else documents.select(*columns, "text")
     if model is None:
-        return texts.select(*columns, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return texts.select(*columns, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"))
     fields = texts.schema.fields[: len(keep)]
-    schema = StructType([*fields, StructField("_lang_pred", StringType()), StructField("_score", DoubleType())])
+    schema = StructType([*fields, StructField("_lang_pred", StringType()), StructField("_score", DoubleType()), StructField("_fit", DoubleType())])
     shared = documents.sparkSession.sparkContext.broadcast(model)
     task = partial(_identify, shared=shared, text_at=texts.columns.index("text"), kept=len(keep))
-    return texts.mapInArrow(task, schema).withColumnsRenamed({"_lang_pred": "lang_pred", "_score": "score"})
+    return texts.mapInArrow(task, schema).withColumnsRenamed({"_lang_pred": "lang_pred", "_score": "score", "_fit": "fit"})
 
 
 def is_held_out(doc_id: str) -> Column:
@@ -288,15 +296,29 @@ def predicted_languages(documents: DataFrame, vocabulary: str | None = None) ->
     return identify(documents, model).select("doc_id", is_held_out("doc_id").alias("held_out"), "lang_pred", "score")
 
 
+def _usual_fits(documents: DataFrame, model: LanguageModel | None) -> dict[str, float]:
+    """The median ``fit`` of held-out texts, for each language that has some."""
+    rows = documents.filter(is_held_out("doc_id") & F.col("text").isNotNull() & F.col("lang").isNotNull())
+    rows = _some_of_each_language(rows.select(F.col("lang").cast("string"), F.col("text").cast("string")), USUAL_DOCUMENTS)
+    found = identify(rows, model, keep=("lang",)).filter("lang = lang_pred")
+    return {r.lang: r.fit for r in found.groupBy("lang").agg(F.percentile_approx("fit", 0.5).alias("fit")).collect()}
+
+
 def in_known_language(documents: DataFrame, vocabulary: str | None = None, *, min_score: float = 0.5) -> DataFrame:
     """The documents that are text in one of the languages learned from them, otherwise as given.
 
-    Texts without a letter go, and texts whose best language scores below ``min_score``.
+    Texts without a letter go, texts whose best language scores below ``min_score``,
+    and texts that fit it far worse than held-out texts of that language do.
     """
     model = _trained_on(documents, vocabulary)
+    usual = _usual_fits(documents, model)
     rows = set_aside(documents, "text")
     found = identify(rows, model, keep=tuple(rows.columns))
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= min_score)).select(*rows.columns).toDF(*documents.columns)
+    found = found.filter((F.col("lang_pred") != "und") & (F.col("score") >= min_score))
+    if usual:
+        fits = F.create_map(*[F.lit(x) for pair in usual.items() for x in pair])
+        found = found.filter(F.col("fit") >= F.coalesce(fits[F.col("lang_pred")], F.lit(min(usual.values()))) - FOREIGN_FIT)
+    return found.select(*rows.columns).toDF(*documents.columns)
 
 
 def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,6 +177,15 @@ def test_rare_languages_are_learned_in_a_large_corpus(spark):
     assert model.languages == ["aa", "bb", "cc"]
 
 
+def test_texts_in_languages_not_learned_go(spark):
+    rng = random.Random(23)
+    parts = {"aa": ["the", "and", "ing", "er", "th"], "bb": ["der", "und", "sch", "ei", "lich"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[k], k=2)) for _ in range(15)), k) for i, k in enumerate(["aa", "bb", "aa"] * 70)]
+    rows += [(900, "Сегодня утром мы пошли на рынок и купили свежие овощи", None), (901, "Σήμερα το πρωί πήγαμε στην αγορά", None)]
+    kept = language_id.in_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(210))
+
+
 def test_text_measures_equal_brute_force(documents, rows, nothing):
     for r in host_quality.judged_texts(documents).collect():
         text = rows[r.doc_id][1] or ""
