@@ -26,12 +26,12 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shoplens.llm.files import file_system
 from shoplens.llm.tables import saved
 from shoplens.llm.words import Words, slices
 from shoplens.sources.storage import run_folder
@@ -136,17 +136,11 @@ def shared_encoder(path: str) -> CachedEncoder:
     return CachedEncoder(path)
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
-
-
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = None
     part = TaskContext.get().partitionId()
     name = "part-%06d-%s" % (part, uuid.uuid4().hex)
-    store, path = _file_system(folder)
+    store, path = file_system(folder)
     frames = tokens = offset = 0
     data = index = None
     for batch in batches:
@@ -186,7 +180,7 @@ def read_frames(folder: str, file: str, first: int, count: int) -> Iterator[tupl
 
     Raises ValueError when a length or a payload does not match its checksum.
     """
-    store, path = _file_system(folder)
+    store, path = file_system(folder)
     with store.open_input_file("%s/%s.index" % (path, file)) as index:
         index.seek(first * _INDEX_ENTRY)
         entries = np.frombuffer(index.read(count * _INDEX_ENTRY), dtype="<u8").reshape(-1, 2).tolist()
