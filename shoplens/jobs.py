@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.labels import utc_day
 
-from shoplens.plans import analyses, approx, baskets, customers, demand, facts, flows, models, quality, returns, status, trends, warehouse
+from shoplens.plans import accounts, analyses, anomalies, approx, baskets, customers, demand, facts, flows, intervals, models, quality
+from shoplens.plans import retention, returns, sketches, status, trends, warehouse
 from shoplens.sources import commerce, generate, versioned
 from shoplens.sources.storage import job_folder
 from shoplens.streaming import jobs as streams
@@ -468,3 +469,33 @@ def write_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Writes completed sales lines partitioned by month to the job folder; reports each month."""
     out = job_folder(spark, "write_sales_by_month", folder) + "/sales_by_month"
     return commerce.write_sales_by_month(facts.sales_lines(_tables(spark, folder)), out)
+
+
+# --- waiting times, certainty and oddities --------------------------------------------------------
+
+
+def repeat_purchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.repeat_purchase_survival(_tables(spark, folder))
+
+
+def returns_by_status_at_return(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.returns_by_status_at_return(_tables(spark, folder))
+
+
+def link_similar_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Links marketplace accounts to the shop's customers."""
+    return accounts.link_similar_accounts(commerce.read_table(spark, folder, "shop_market_accounts"), _tables(spark, folder).customers)
+
+
+def revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.revenue_anomalies(_tables(spark, folder))
+
+
+def stored_buyer_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores each month's buyer sketch in the job folder and estimates the buyers of every run of months from them."""
+    target = job_folder(spark, "stored_buyer_sketches", folder) + "/sketches"
+    return sketches.buyers_by_period(sketches.store_buyer_sketches(_tables(spark, folder), target))
+
+
+def revenue_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.revenue_confidence_intervals(_tables(spark, folder))

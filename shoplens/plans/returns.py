@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.exact import mean, pct
-from shoplens.functions.labels import reason_key
+from shoplens.functions.labels import normalised, reason_key, utc_day
 from shoplens.operators.joins import join_dimension
 from shoplens.plans import facts
 from shoplens.tables import Tables
@@ -93,3 +93,35 @@ def segment_return_rates(t: Tables) -> DataFrame:
         "returned_orders",
         pct(F.col("returned_orders"), F.col("completed_orders"), 2).alias("return_rate_pct"),
     ).orderBy(F.col("return_rate_pct").desc(), F.col("segment").asc_nulls_first())
+
+
+def returns_by_status_at_return(t: Tables) -> DataFrame:
+    """Returns by the status their order had on the day of return, next to the status it has now.
+
+    An as-of join: the event in force is the order's latest one before the end of the return date (UTC), by time and then
+    event id; 'none' stands for no event by then and 'undated' for a return without a date. ``order_value`` counts each order once
+    per row of the result. Returns of unknown orders don't count.
+
+    Events are first reduced to the last one of each order and day, and returns to one row per order and date. An order with
+    very many events or returns therefore meets itself at most once per pair of calendar days.
+    """
+    orders = t.orders.select("order_id", F.col("status").alias("status_now"))
+    asked = t.returns.join(orders, "order_id").groupBy("order_id", "status_now", "return_date").agg(F.count(F.lit(1)).alias("returns"))
+    returned = t.returns.select("order_id").distinct()
+
+    event = F.struct("changed_at", "event_id", normalised("status").alias("status"))
+    log = t.status_log.join(returned, "order_id", "left_semi")
+    last_of_day = log.groupBy("order_id", utc_day("changed_at").alias("day")).agg(F.max(event).alias("event"))
+    by_then = last_of_day.withColumnRenamed("order_id", "logged_id")
+    found = asked.join(by_then, (F.col("order_id") == F.col("logged_id")) & (F.col("day") <= F.col("return_date")), "left")
+    in_force = found.groupBy("order_id", "status_now", "return_date", "returns").agg(F.max("event").alias("event"))
+    status = F.when(F.col("return_date").isNull(), "undated").when(F.col("event").isNull(), "none").otherwise(F.col("event.status"))
+
+    lines = t.order_items.select("item_id", "order_id", "quantity", "unit_price").join(returned, "order_id", "left_semi").distinct()
+    values = lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("value"))
+    per_order = in_force.groupBy("order_id", status.alias("status_at_return"), "status_now").agg(F.sum("returns").alias("returns"))
+    return per_order.join(values, "order_id", "left").groupBy("status_at_return", "status_now").agg(
+        F.sum("returns").alias("returns"),
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,2)").alias("order_value"),
+    )

@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.labels import month_label
 from shoplens.sources.storage import versions
-from shoplens.tables import SCHEMAS, Tables
+from shoplens.tables import SCHEMAS, Tables, schema_of
 
 
 # Text formats write timestamps with microseconds and an offset, so they read back exactly.
@@ -44,7 +44,7 @@ def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
 
 def _check_schema(stored, table: str) -> None:
     types = {f.name: f.dataType for f in stored.fields}
-    for field in SCHEMAS[table].fields:
+    for field in schema_of(table).fields:
         if field.name not in types:
             raise TableSchemaError("%s: missing column %s" % (table, field.name))
         if types[field.name] != field.dataType:
@@ -68,7 +68,7 @@ def _stored_schema(spark: SparkSession, path: str, fmt: str):
 
 def _check_fields(spark: SparkSession, path: str, table: str, fmt: str) -> None:
     """Check the field names of a text table: the header of a CSV, in order, or the keys of JSON rows."""
-    declared = SCHEMAS[table].fieldNames()
+    declared = schema_of(table).fieldNames()
     if fmt == "csv":
         stored = spark.read.options(**_CSV_OPTIONS).csv(path).columns
         if stored and stored != declared:
@@ -86,7 +86,7 @@ def _check_fields(spark: SparkSession, path: str, table: str, fmt: str) -> None:
 def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one table under its declared schema, after checking the stored schema."""
     path = table_path(folder, table, fmt)
-    declared = SCHEMAS[table]
+    declared = schema_of(table)
     try:
         if fmt in ("parquet", "orc"):
             _check_schema(_stored_schema(spark, path, fmt), table)

@@ -84,6 +84,25 @@ SCHEMAS: dict[str, T.StructType] = {
     "shop_order_status_log": STATUS_LOG,
 }
 
+# Exports of sales channels beside the shop; only jobs that need them read them.
+CHANNEL_SCHEMAS: dict[str, T.StructType] = {
+    "shop_market_accounts": T.StructType(
+        [
+            T.StructField("account_id", T.LongType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("email", T.StringType()),
+            T.StructField("country", T.StringType()),
+            T.StructField("opened_date", T.DateType()),
+        ]
+    ),
+}
+
+
+def schema_of(table: str) -> T.StructType:
+    """Declared schema of a stored table."""
+    return SCHEMAS[table] if table in SCHEMAS else CHANNEL_SCHEMAS[table]
+
+
 # The only status text that makes an order a completed sale.
 COMPLETED = "completed"
 
