@@ -6,9 +6,10 @@ least ``threshold`` (Jaccard). The join runs in four steps:
 1. Every text becomes a sketch: its set size, a fingerprint of the whole set,
    its ``KEYS`` smallest shingle hashes and a 2,048-bit map of its shingles.
    Equal sets collapse to one representative before anything is compared.
-2. Representatives meet under each small hash they share. For a pair at
-   Jaccard J, the chance of sharing none of them is (1 - J)^KEYS, below
-   1e-11 at 0.8: a pair is missed about as often as two 64-bit hashes collide.
+2. Representatives meet under small hashes they share. Each leaves out its most
+   common ones (``spare_keys``), so texts that only have a widely used passage in common
+   seldom meet. A pair at the threshold shares more hashes than that, but for a chance below ``MISSED``;
+   as all order hashes alike, one of those is then left on both sides.
 3. Under each hash, a signature tree is walked against itself. A node holds the
    OR of its members' bit maps and their size range, which bound the overlap
    of any two members; node pairs below the required overlap are dropped whole.
@@ -17,31 +18,46 @@ least ``threshold`` (Jaccard). The join runs in four steps:
    and pairs already connected are skipped, so a large group of near copies
    yields a spanning set of links instead of all its pairs.
 
-A hash shared by more than ``BLOCK`` representatives is cut into blocks that
-meet pairwise in separate units of work, so no task holds an unbounded group.
+The holders of a hash that more than ``BLOCK`` representatives share are dealt into blocks, so no task holds an
+unbounded group. As each hash deals anew and pairs may meet under two hashes, the blocks of one
+large group mostly become linked. Documents of different blocks are compared afterwards where
+the links found by then leave the holders of a hash unconnected, after a split by size that parts no possible pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import connected_groups, join_ids, saved, set_aside
 from shoplens.llm.words import Words, mix, slices, windows
 
-KEYS = 16
+KEYS = 32
+MISSED = 1e-10
 BITS = 2048
 BLOCK = 1000
 FANOUT = 8
+ALL, CROWDED = -1, -2  # in place of a block's number: the whole meeting, or one block of a crowded one
 
+_PLACE = ["unit", "key", "rep", "root", "block"]
 _SKETCH = "doc_id long, n_shingles long, set_sum long, set_xor long, keys array<long>, bits binary"
 
 
+def spare_keys(threshold: float) -> int:
+    """How many of its ``KEYS`` hashes a document can do without: two at the threshold share more, but for a chance of ``MISSED``."""
+    chance, shared = 0.0, -1
+    while chance <= MISSED:
+        shared += 1
+        chance += comb(KEYS, shared) * threshold**shared * (1 - threshold) ** (KEYS - shared)
+    return max(0, shared - 1)
+
+
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text of a slice."""
     words = Words(column, lower=True)
@@ -100,13 +116,13 @@ def _whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 class SignatureTree:
     """Documents under one shared hash, as nodes with OR-combined bit maps and size ranges."""
 
-    def __init__(self, sizes: np.ndarray, keys: list[list[int]], bits: np.ndarray, key: int, threshold: float):
+    def __init__(self, sizes: np.ndarray, keys: list[list[int]], bits: np.ndarray, key: int, turns: int, threshold: float):
         # A union is (a + b - overlap), so J >= t needs overlap >= t / (1 + t) * (a + b).
         self.share = threshold / (1 + threshold) - 1e-12
         self.order = np.argsort(sizes, kind="stable")
         self.sizes, self.bits = sizes[self.order], bits[self.order]
         self.keys = [frozenset(keys[i]) for i in self.order]
-        self.key = key
+        self.key, self.turns = key, turns
         slack = self.sizes - np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
         self.levels = [(self.bits, self.sizes, self.sizes, slack)]
         while len(self.levels[-1][0]) > FANOUT:
@@ -140,9 +156,9 @@ class SignatureTree:
             alive[part] = bound >= needed[part]
         return alive
 
-    def first_meeting(self, i: int, j: int) -> bool:
-        """Whether this hash is the smallest that both hold: each pair is looked at under one hash only."""
-        return min(self.keys[i] & self.keys[j]) == self.key
+    def their_turn(self, i: int, j: int) -> bool:
+        """Whether the pair is looked at under this hash: it is among the ``turns`` smallest that both hold."""
+        return sum(k < self.key for k in self.keys[i] & self.keys[j]) < self.turns
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Blocks of member pairs (sorted positions, x < y) that may reach the threshold."""
@@ -174,24 +190,33 @@ def _trees(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[tupl
         sizes = table.column("n_shingles").to_numpy()
         keys = table.column("keys").to_pylist()
         bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(unit), -1)
-        shared = table.column("key").to_numpy()
+        shared, blocks = table.column("key").to_numpy(), table.column("block").to_numpy()
         start = 0
         for end in ends:
             if end - start > 1:
-                tree = SignatureTree(sizes[start:end], keys[start:end], bits[start:end], int(shared[start]), threshold)
+                turns = 2 if blocks[start] == CROWDED else 1
+                tree = SignatureTree(sizes[start:end], keys[start:end], bits[start:end], int(shared[start]), turns, threshold)
                 yield tree, table.slice(start, end - start)
             start = end
 
 
+def _open_pairs(tree: SignatureTree, table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Possible pairs of a tree that no link connects yet and that have not met in their own block."""
+    root, block = (table.column(c).to_numpy()[tree.order] for c in ("root", "block"))
+    for x, y in tree.pairs():
+        fresh = (root[x] != root[y]) & ((block[x] != block[y]) | (block[x] < 0))
+        yield x[fresh], y[fresh]
+
+
 def _members_with_partner(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for tree, table in _trees(batches, threshold):
         found = np.zeros(len(tree.sizes), dtype=bool)
-        for x, y in tree.pairs():
+        for x, y in _open_pairs(tree, table):
             for i, j in zip(x.tolist(), y.tolist(), strict=True):
-                if not (found[i] and found[j]) and tree.first_meeting(i, j):
+                if not (found[i] and found[j]) and tree.their_turn(i, j):
                     found[i] = found[j] = True
         if found.any():
-            chosen = table.select(["unit", "key", "rep"]).take(tree.order[found])
+            chosen = table.select(_PLACE).take(tree.order[found])
             yield from chosen.combine_chunks().to_batches()
 
 
@@ -202,9 +227,9 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iter
         reps = table.column("rep").to_numpy()[tree.order]
         group = np.arange(len(sets))
         links = []
-        for x, y in tree.pairs():
+        for x, y in _open_pairs(tree, table):
             for i, j in zip(x.tolist(), y.tolist(), strict=True):
-                if group[i] == group[j] or not tree.first_meeting(i, j):
+                if group[i] == group[j] or not tree.their_turn(i, j):
                     continue
                 a, b = len(sets[i]), len(sets[j])
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -216,23 +241,68 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iter
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def _units(meetings: DataFrame) -> DataFrame:
-    """Units of work for (key, rep, n) rows, n being how many representatives hold the key."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.hash("rep"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        meetings.withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", other)
-        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("unit"), "key", "rep")
-    )
+def _meetings(reps: DataFrame, threshold: float) -> DataFrame:
+    """Hashes under which representatives meet: (rep, size, key, n), n being how many hold the hash, two at least."""
+    held = reps.select("rep", "n_shingles", F.explode("keys").alias("key"))
+    shared = held.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    spare = F.least(F.lit(spare_keys(threshold)), F.ceil(F.first("n_shingles") * threshold - 1e-9) - 1).cast("int")
+    common_first = F.sort_array(F.collect_list(F.struct("n", "key")), asc=False)
+    own = held.join(shared, "key").groupBy("rep").agg(common_first.alias("own"), spare.alias("spare"), F.first("n_shingles").alias("size"))
+    own = own.select("rep", "size", F.explode(F.slice("own", F.col("spare") + 1, F.lit(KEYS))).alias("own")).select("rep", "size", "own.key")
+    return own.join(own.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key")
+
+
+def _block(place: str) -> Column:
+    return F.pmod(F.xxhash64("rep", place), F.ceil(F.col("n") / BLOCK)).cast("int")
+
+
+def _in_blocks(meetings: DataFrame) -> DataFrame:
+    """Units of work in which the members of each block of a meeting are compared."""
+    kind = F.when(F.col("n") > BLOCK, CROWDED).otherwise(ALL)
+    return meetings.select(F.xxhash64("key", _block("key")).alias("unit"), "key", "rep", F.col("rep").alias("root"), kind.alias("block"))
+
+
+def _across_blocks(meetings: DataFrame, links: DataFrame, threshold: float) -> DataFrame | None:
+    """Units for pairs from different blocks, for hashes whose holders the links do not connect; None if all are connected."""
+    crowded = meetings.filter(F.col("n") > BLOCK)
+    if crowded.isEmpty():
+        return None
+    roots = connected_groups(links).withColumnRenamed("node", "rep")
+    crowded = saved(join_ids(crowded, roots, "rep", "left").withColumn("root", F.coalesce("root", "rep")), "crowded_meetings")
+    apart = crowded.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    apart = crowded.join(apart.select("key"), "key").withColumn("block", _block("key")).drop("n")
+    # Sizes of a pair differ by less than one range, so they are in the same or in neighbouring ones.
+    size_range = F.floor(F.log("size") / F.lit(log(1 / threshold) + 1e-9))
+    places = apart.withColumn("place", F.explode(F.array(F.xxhash64("key", size_range), F.xxhash64("key", size_range + 1))))
+    counted = places.groupBy("place").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    places = saved(places.join(counted.select("place", "n"), "place").withColumn("part", _block("place")), "unconnected_meetings")
+    if places.isEmpty():
+        return None
+    other = F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / BLOCK).cast("int") - 1))
+    both = F.xxhash64("place", F.least("part", "other"), F.greatest("part", "other"))
+    return places.withColumn("other", other).select(both.alias("unit"), "key", "rep", "root", "block")
 
 
 def _by_unit(rows: DataFrame) -> DataFrame:
     return rows.select("unit", *[c for c in rows.columns if c != "unit"]).repartition("unit").sortWithinPartitions("unit")
 
 
+def _links(units: DataFrame, sketch: DataFrame, texts: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """Links (a, b) that connect all near copies of each unit."""
+    kept = units.groupBy("rep").agg(F.collect_set("key").alias("keys"))
+    members = saved(
+        _by_unit(units.join(sketch.drop("keys").join(kept, "rep"), "rep")).mapInArrow(
+            partial(_members_with_partner, threshold=threshold), "unit long, key long, rep long, root long, block int"
+        ),
+        "possible_partners",
+    )
+    wanted = join_ids(texts, members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    whole = wanted.mapInArrow(partial(_sketches, size=shingle, whole=True), _SKETCH + ", shingles binary")
+    whole = whole.select(F.col("doc_id").alias("rep"), "n_shingles", "bits", "shingles")
+    ready = members.join(whole, "rep").join(kept, "rep")
+    return _by_unit(ready).mapInArrow(partial(_spanning_links, threshold=threshold), "a long, b long")
+
+
 def near_copy_groups(documents: DataFrame, *, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
     """Group documents connected by links of Jaccard similarity ``threshold`` or more.
 
@@ -254,19 +324,12 @@ def near_copy_groups(documents: DataFrame, *, threshold: float = 0.8, shingle: i
     copies = saved(join_ids(filled.select("doc_id", *same), first, same, "inner").filter("doc_id <> rep"), "equal_shingle_sets")
     reps = join_ids(filled, copies.drop("rep"), ["doc_id", *same], "left_anti").withColumnRenamed("doc_id", "rep")
 
-    held = reps.select("rep", F.explode("keys").alias("key"))
-    shared = held.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    units = _units(held.join(shared, "key"))
-    members = saved(
-        _by_unit(units.join(reps.select("rep", "n_shingles", "keys", "bits"), "rep")).mapInArrow(
-            partial(_members_with_partner, threshold=threshold), "unit long, key long, rep long"
-        ),
-        "possible_partners",
-    )
-    wanted = join_ids(texts, members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    whole = wanted.mapInArrow(partial(_sketches, size=shingle, whole=True), _SKETCH + ", shingles binary")
-    whole = whole.select(F.col("doc_id").alias("rep"), "n_shingles", "keys", "bits", "shingles")
-    links = _by_unit(members.join(whole, "rep")).mapInArrow(partial(_spanning_links, threshold=threshold), "a long, b long")
+    meetings = saved(_meetings(reps, threshold), "shingle_meetings")
+    sketch = reps.select("rep", "n_shingles", "keys", "bits")
+    links = saved(_links(_in_blocks(meetings), sketch, texts, threshold, shingle), "near_copy_links")
+    rest = _across_blocks(meetings, links, threshold)
+    if rest is not None:
+        links = links.union(saved(_links(rest, sketch, texts, threshold, shingle), "near_copy_links"))
 
     groups = connected_groups(links.union(copies.select("doc_id", "rep")))
     return (

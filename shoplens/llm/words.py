@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000  # text handled at once; about 60 bytes of scratch per byte of text
+SLICE_BYTES = 500_000  # text handled at once; about 60 bytes of scratch per byte of text
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
