@@ -11,13 +11,16 @@ The running sum is distributed: a source is cut into buckets of rows, a small
 table of bucket counts tells where each bucket starts, and rows are numbered
 inside their bucket only. Buckets are walked by size, up and down in turn, so
 neighbouring documents are alike and the rounding hardly moves the total.
+
+A text that makes up much of its source's target could still upset it. Such long texts, of which a source
+has a bounded number, get whole copies first, and the others are sampled at the rate that then remains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import join_ids, saved, set_aside
@@ -26,6 +29,8 @@ from shoplens.operators.positions import global_positions
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 _NEW = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
+LONG_SHARE = 0.01  # of its source's target: longer texts are dealt with one by one
+MOST_LONG = 2_000  # a text counts as long only above this part of its source, which bounds how many there are
 BUCKET_ROWS = 500  # at least; more when the corpus has more rows than the cluster has tasks for
 
 
@@ -54,6 +59,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, mo
     return ranked.withColumn("target", F.least("_cap", F.col("_weight") * F.lit(level))).drop("_weight", "_cap")
 
 
+def _long_texts(texts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Whole copies of each long text: (``_source``, ``long_id``, ``long_size``, ``long_rows``, ``long_copies``).
+
+    From the longest on, each is taken the rate rounded up or down, whichever brings the words taken so far closer to what
+    is wanted. Equal ids of equal size count as one entry.
+    """
+    least = F.greatest(F.col("mix_target") * LONG_SHARE, F.col("mix_source_size") / MOST_LONG)
+    long = join_ids(texts, plans, "_source", "inner").filter(F.col("mix_size") > least)
+    rows = long.groupBy("_source", "doc_id", "mix_size", "_rate").agg(F.count("*").alias("rows"))
+    entries = F.sort_array(F.collect_list(F.struct(F.col("mix_size").alias("size"), F.col("doc_id").alias("id"), "rows")), asc=False)
+    start = F.struct(F.lit(0.0).alias("surplus"), F.array().cast("array<int>").alias("copies"))
+
+    def take(state: Column, entry: Column, rate: Column) -> Column:
+        words = (entry.size * entry.rows).cast("double")
+        copies = F.least(F.ceil(rate), F.greatest(F.floor(rate), F.round(rate - state.surplus / words))).cast("int")
+        return F.struct((state.surplus + (copies - rate) * words).alias("surplus"), F.concat(state.copies, F.array(copies)).alias("copies"))
+
+    taken = rows.groupBy("_source", "_rate").agg(entries.alias("entries"))
+    copies = F.aggregate("entries", start, lambda state, entry: take(state, entry, F.col("_rate")))
+    each = taken.select("_source", F.explode(F.arrays_zip("entries", copies.copies.alias("copies"))).alias("e"))
+    return each.select(
+        "_source",
+        F.col("e.entries.id").alias("long_id"),
+        F.col("e.entries.size").alias("long_size"),
+        F.col("e.entries.rows").alias("long_rows"),
+        F.col("e.copies").alias("long_copies"),
+    )
+
+
 def copy_counts(
     documents: DataFrame,
     *,
@@ -77,9 +111,8 @@ def copy_counts(
     docs = documents.withColumn("mix_size", F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long"))
     docs = docs.withColumn("_source", source).withColumn("_spot", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("mix_size")))
 
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source"), "_source").agg(
-        F.sum("mix_size").alias("source_size"), F.count("*").alias("rows")
-    )
+    texts = saved(docs.select(F.col("source").cast("string").alias("source"), "_source", "doc_id", "mix_size", "_spot"), "text_sizes")
+    sizes = texts.groupBy("source", "_source").agg(F.sum("mix_size").alias("source_size"), F.count("*").alias("rows"))
     sizes = saved(sizes, "source_sizes")
     every = sizes.agg(F.sum("rows")).first()[0] or 0
     bucket_rows = max(BUCKET_ROWS, every // (4 * partitions))
@@ -95,21 +128,34 @@ def copy_counts(
         ),
         "source_plans",
     )
-    docs = join_ids(docs, plans, "_source", "inner").withColumn("_bucket", F.pmod("_spot", "_buckets"))
+    long = saved(_long_texts(texts, plans), "long_texts")
+    words = F.col("long_size") * F.col("long_rows")
+    settled = long.groupBy("_source").agg(F.sum(words).alias("held"), F.sum(words * F.col("long_copies")).alias("taken"))
+    left = F.try_divide(F.col("mix_target") - F.coalesce("taken", F.lit(0)), F.col("mix_source_size") - F.coalesce("held", F.lit(0)))
+    rate = F.greatest(F.lit(0.0), F.least(F.lit(float(most)), F.coalesce(left, F.lit(0.0))))
+    plans = saved(plans.join(settled, "_source", "left").withColumn("_rate", rate).drop("held", "taken"), "source_plans")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """Rows with their source's plan, their bucket and, for long texts, their copies."""
+        rows = join_ids(rows, plans, "_source", "inner").withColumn("_bucket", F.pmod("_spot", "_buckets"))
+        same = F.col("doc_id").eqNullSafe(F.col("long_id")) & (F.col("mix_size") == F.col("long_size")) & (F.col("_source") == F.col("_long_source"))
+        return join_ids(rows, long.withColumnRenamed("_source", "_long_source"), same, "left")
 
     # Where each bucket starts in its source: one row per bucket, a few per task of the cluster.
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = docs.groupBy("_source", "_bucket").agg(F.count("*").alias("_n"))
+    starts = placed(texts).groupBy("_source", "_bucket").agg(F.count_if(F.col("long_copies").isNull()).alias("_n"))
     starts = saved(starts.select("_source", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")), "bucket_starts")
 
+    docs = placed(docs)
     by_size = F.when(F.col("_bucket") % 2 == 0, F.col("mix_size")).otherwise(-F.col("mix_size"))
-    row = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy(by_size, "_spot", "doc_id"))
+    order = Window.partitionBy("_source", "_bucket").orderBy(F.col("long_copies").isNotNull(), by_size, "_spot", "doc_id")
+    row = F.row_number().over(order)
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1 << 20)) / (1 << 20)
     passed = F.floor(offset + F.col("_rate") * F.col("_at")) - F.floor(offset + F.col("_rate") * (F.col("_at") - 1))
     return (
         join_ids(docs.withColumn("_row", row), starts, ["_source", "_bucket"], "inner")
         .withColumn("_at", F.col("_start") + F.col("_row"))
-        .withColumn("mix_copies", F.least(passed, F.ceil("_rate")).cast("int"))
+        .withColumn("mix_copies", F.coalesce("long_copies", F.least(passed, F.ceil("_rate"))).cast("int"))
         .select(*documents.columns, *_NEW)
         .toDF(*columns, *_NEW)
     )
