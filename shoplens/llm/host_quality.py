@@ -86,15 +86,17 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def judged_hosts(texts: DataFrame, max_host_rate: float) -> DataFrame:
     """One row per host of ``texts`` (``host``, ``base_failed``): ``host_rate``, shrunk, and ``host_failed``.
 
-    The prior's mean and weight match the mean and variance of the hosts' own rates.
+    The prior's mean and weight match the mean and variance of the hosts' true rates: what few texts per host add to
+    the variance by chance is taken off first, so many small hosts do not pass for very different ones.
     """
     hosts = texts.filter("host IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("texts"), F.sum(F.col("base_failed").cast("long")).alias("failed")
     )
     hosts = saved(hosts, "host_failures")
     rate = F.col("failed") / F.col("texts")
-    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
+    mean, variance, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("texts"))).first()
     mean = mean or 0.0
+    variance = max(0.0, (variance or 0.0) - mean * (1 - mean) * (chance or 0.0))
     weight = MAX_PRIOR_TEXTS if not variance else min(MAX_PRIOR_TEXTS, max(1.0, mean * (1 - mean) / variance - 1))
     shrunk = (F.col("failed") + F.lit(mean * weight)) / (F.col("texts") + F.lit(weight))
     return hosts.select("host", shrunk.alias("host_rate"), (shrunk > max_host_rate).alias("host_failed"))
