@@ -4,8 +4,9 @@ Rules name a host and the start of a path, cover subdomains, and the longest
 that fits decides. All other URLs are looked up in the list, in canonical
 form. A blocked Bloom filter stands in front: each listed URL sets one bit in
 each of the eight words of one block, so a lookup reads a single block. The
-filter has a fixed number of blocks, which bounds what is broadcast however
-long the list is. Only URLs that pass it take part in the exact join, which
+filter has a block for every ``URLS_PER_BLOCK`` listed URLs, so it stays as selective on a long
+list; it is broadcast up to ``BLOCKS_BROADCAST`` blocks, and beyond that each URL is brought to its
+block by a join. Only URLs that pass it take part in the exact join, which
 removes false positives.
 """
 
@@ -17,9 +18,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import saved
+from shoplens.llm.tables import join_ids, saved
 
-BLOCKS = 1 << 16  # of 64 bytes: 4 MB, about 1% false positives at 3 million URLs
+URLS_PER_BLOCK = 48  # in 512 bits: about 1% false positives
+BLOCKS_BROADCAST = 1 << 18  # 20 MB, for 12 million URLs
 WORDS = 8
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -53,13 +55,13 @@ def _bits(url: Column) -> list[Column]:
     ]
 
 
-def _block(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(BLOCKS))
+def _block(url: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(url), F.lit(blocks))
 
 
-def bloom_filter(listed: DataFrame) -> DataFrame:
-    """Blocked Bloom filter of the column ``listed_url``: at most ``BLOCKS`` rows (``block``, ``w0`` to ``w7``)."""
-    rows = listed.select(_block(F.col("listed_url")).alias("block"), *[b.alias("w%d" % i) for i, b in enumerate(_bits(F.col("listed_url")))])
+def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
+    """Blocked Bloom filter of the column ``listed_url``: at most ``blocks`` rows (``block``, ``w0`` to ``w7``)."""
+    rows = listed.select(_block(F.col("listed_url"), blocks).alias("block"), *[b.alias("w%d" % i) for i, b in enumerate(_bits(F.col("listed_url")))])
     return rows.groupBy("block").agg(*[F.bit_or("w%d" % i).alias("w%d" % i) for i in range(WORDS)])
 
 
@@ -78,14 +80,16 @@ def judged_urls(pages: DataFrame, blocked: DataFrame, rules: Sequence[tuple[str,
 
     ``blocked`` has one column of URLs in any form. Where no rule fits (``rule`` is
     null), a URL is ``block`` if its canonical form is listed, else ``allow``; so
-    are null URLs and those without a host. Repeated rows are judged alike.
+    are null URLs and those without a host. Repeated rows are judged alike; other columns are ignored.
     """
     url = F.col("url").cast("string")
     listed = blocked.select(canonical_url(F.col(blocked.columns[0]).cast("string")).alias("listed_url"))
     listed = saved(listed.filter("listed_url IS NOT NULL").distinct(), "blocked_urls")
     pages = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias("_url"))
     pages = pages.withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules))
-    filtered = pages.withColumn("block", _block(F.col("_url"))).join(F.broadcast(bloom_filter(listed)), "block", "left")
+    blocks = listed.count() // URLS_PER_BLOCK + 1
+    words = saved(bloom_filter(listed, blocks), "url_filter")
+    filtered = join_ids(pages.withColumn("block", _block(F.col("_url"), blocks)), words, "block", "left", BLOCKS_BROADCAST)
     hits = [F.col("w%d" % i).bitwiseAND(bit) != 0 for i, bit in enumerate(_bits(F.col("_url")))]
     maybe = F.coalesce(F.col("_rule").isNull() & F.col("_url").isNotNull() & reduce(Column.__and__, hits), F.lit(False))
     filtered = filtered.select("page_id", "host", "path", "_rule", "_url", maybe.alias("_maybe"))
