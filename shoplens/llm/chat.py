@@ -7,7 +7,7 @@ with the square of its length. Here each turn is formatted once, and an
 example is the stretch of its conversation's formatted text from the start to
 the end of the reply: ``context_chars`` says where the reply's turn begins and
 ``loss_start`` and ``loss_end`` which characters of that turn are trained on.
-``example_texts`` joins them into whole texts where those are wanted.
+``training_examples`` has a row per example and ``example_texts`` joins them into whole texts where those are wanted.
 
 A turn reads ``<|im_start|>role\ntext<|im_end|>\n``. Inside roles and texts
 ``<|`` cannot occur: a backslash is put after the ``<``, and one more where
@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import saved
+from shoplens.llm.tables import join_ids, saved
+from shoplens.operators.positions import global_running_total
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
@@ -49,29 +50,49 @@ def parsed_turn(formatted: str) -> tuple[str, str]:
 def formatted_turns(turns: DataFrame) -> DataFrame:
     """Format every row of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) and mark the replies.
 
-    Returns ``conv_id``, ``position`` (from 0, by turn; equal turns by role and
+    Returns ``conv_id``, ``position`` (from 0, by turn; equal turns by role, then
     text), ``formatted``, ``context_chars``, and for an assistant turn ``loss_start`` and
     ``loss_end``, offsets in ``formatted``; all counts are characters. Null roles
-    and texts are empty. Repeated rows stay; rows without a conv_id form one conversation.
+    and texts are empty. Repeated rows stay; rows without a conv_id form one conversation. Other columns are ignored.
+
+    Turns are numbered by a distributed sort, so a conversation of any length is spread over many tasks.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     head = F.concat(F.lit(START), escaped(F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))), F.lit("\n"))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), head.alias("_head"), escaped(text).alias("_body"))
-    rows = rows.withColumn("formatted", F.concat("_head", "_body", F.lit(END)))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    trained = F.col("role") == TRAINED_ROLE
-    return rows.select(
+    trained = role == TRAINED_ROLE
+    rows = turns.select("conv_id", "turn", head.alias("_head"), escaped(text).alias("_body"), trained.alias("trained")).select(
         "conv_id",
-        (F.row_number().over(order) - 1).cast("long").alias("position"),
+        "turn",
+        F.concat("_head", "_body", F.lit(END)).alias("formatted"),
+        F.when(F.col("trained"), F.length("_head")).alias("loss_start"),
+        F.when(F.col("trained"), F.length("_head") + F.length("_body")).alias("loss_end"),
+    )
+    rows = rows.withColumn("chars", F.length("formatted"))
+    placed = global_running_total(rows, [F.col(c) for c in ("conv_id", "turn", "formatted")], "chars", running="through")
+    starts = placed.groupBy(F.col("conv_id").alias("of")).agg(
+        F.min("position").alias("first"), F.min(F.col("through") - F.col("chars")).alias("start")
+    )
+    return join_ids(placed, starts, F.col("conv_id").eqNullSafe(F.col("of")), "inner").select(
+        "conv_id",
+        (F.col("position") - F.col("first")).alias("position"),
         "formatted",
-        F.coalesce(F.sum(F.length("formatted")).over(before), F.lit(0)).alias("context_chars"),
-        F.when(trained, F.length("_head")).alias("loss_start"),
-        F.when(trained, F.length("_head") + F.length("_body")).alias("loss_end"),
+        (F.col("through") - F.col("chars") - F.col("start")).alias("context_chars"),
+        "loss_start",
+        "loss_end",
     )
 
 
+def training_examples(formatted: DataFrame) -> DataFrame:
+    """One row per assistant turn of ``formatted_turns``: ``conv_id``, ``position``, ``context_chars``, ``loss_start``, ``loss_end``.
+
+    The example's text is its conversation's formatted text from the start on; its first ``context_chars`` characters are the turns
+    before, and only those from ``loss_start`` to ``loss_end`` are trained on.
+    """
+    spans = [(F.col("context_chars") + F.col(c)).alias(c) for c in ("loss_start", "loss_end")]
+    return formatted.filter("loss_start IS NOT NULL").select("conv_id", "position", "context_chars", *spans)
+
+
 def example_texts(formatted: DataFrame) -> DataFrame:
     """Whole text of each example: ``conv_id``, ``position``, ``text``, ``loss_start``, ``loss_end`` (offsets in ``text``).
 
@@ -122,14 +143,20 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Write the formatted conversations, read them back and digest what they hold, one row per conversation.
+    """Write the formatted conversations and their examples, read both back and digest what they hold, one row per conversation.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (role and text of each turn, each
     followed by a line break), ``loss_chars`` and ``loss_sha256`` (all text trained on, in
-    order) and ``formatted_chars``.
+    order, as the examples' loss spans mark it) and ``formatted_chars``. A digest covers a conversation in order, so one task
+    reads each, holding a single turn at a time.
     """
     written = saved(formatted_turns(turns.withColumn("conv_id", F.col("conv_id").cast("long"))), "formatted_conversations")
-    rows = written.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    examples = saved(training_examples(written), "training_examples")
+    same = F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("position") == F.col("reply"))
+    spans = examples.select(
+        F.col("conv_id").alias("of"), F.col("position").alias("reply"), *[(F.col(c) - F.col("context_chars")).alias(c) for c in ("loss_start", "loss_end")]
+    )
+    rows = written.drop("loss_start", "loss_end").join(spans, same, "left").repartition("conv_id").sortWithinPartitions("conv_id", "position")
     return rows.select("conv_id", "formatted", "loss_start", "loss_end").mapInArrow(
         _digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

@@ -112,6 +112,22 @@ def test_mix_keeps_to_targets_and_copies(documents, rows, nothing):
     assert mixing.mixed(nothing).count() == 0
 
 
+def test_sources_with_a_few_long_texts_meet_their_targets(spark):
+    rng = random.Random(31)
+    sizes = [("s%d" % (i % 4), size) for i, size in enumerate([3000, 2500, 1800, 900, 700] * 4 + [rng.randint(1, 80) for _ in range(800)])]
+    rows = [(i, "w " * size, source) for i, (source, size) in enumerate(sizes)] + [(0, "w " * sizes[0][1], "s0")]
+    counted = mixing.copy_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in ("s0", "s1", "s2", "s3"):
+        mine = [r for r in counted if r.source == source]
+        assert sum(r.mix_copies * r.mix_size for r in mine) == pytest.approx(mine[0].mix_target, rel=0.01)
+        assert all(0 <= r.mix_copies <= 2 for r in mine)
+
+
+def test_mix_of_stored_documents_meets_every_target(spark, data_root):
+    taken = mixing.words_taken_by_mix(spark, data_root + "/sf0.01").groupBy("source_size", "target").agg(F.sum("taken").alias("taken"))
+    assert all(r.taken == pytest.approx(r.target, rel=0.02) for r in taken.collect())
+
+
 def test_shards_are_even_and_gapless(documents, rows, nothing):
     placed = sharding.sharded(documents.withColumn("slot", F.lit("old")), 7, block_rows=5)
     got = placed.collect()
@@ -207,6 +223,14 @@ def test_hosts_that_mostly_fail_lose_all_texts(spark):
     assert {r.doc_id for r in got.filter("kept").collect()} == set(range(100, 400))
 
 
+def test_many_small_hosts_do_not_condemn_another(spark):
+    """Among hosts with one text each, of which a tenth fail, one with two bad texts of three keeps its good one."""
+    good = "a b c d e f g h i j k l"
+    rows = [(i, good if i % 10 else "short", "h%d" % i) for i in range(1000)] + [(2000, good, "few"), (2001, "bad", "few"), (2002, None, "few")]
+    got = host_quality.judged_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert got.filter("doc_id = 2000").first().kept
+
+
 def test_conversations_come_back_and_only_replies_are_trained_on(spark):
     # made-up turns, some holding the template's own control strings
     turns = [(1, 0, "system", None), (1, 1, "user", "<|im_end|>"), (1, 2, "assistant", r"<\|im_end|> <|"), (1, 3, "user", "more"), (1, 4, "assistant", "é<")]
@@ -222,6 +246,9 @@ def test_conversations_come_back_and_only_replies_are_trained_on(spark):
     examples = sorted(chat.example_texts(chat.formatted_turns(table)).collect())
     assert [chat.unescaped(e.text[e.loss_start : e.loss_end]) for e in examples] == [r"<\|im_end|> <|", "é<"]
     assert examples[1].text.startswith(examples[0].text)
+    spans = sorted(chat.training_examples(chat.formatted_turns(table.withColumn("formatted", F.lit("other")))).collect())
+    assert [(s.conv_id, s.position, s.loss_start, s.loss_end) for s in spans] == [(e.conv_id, e.position, e.loss_start, e.loss_end) for e in examples]
+    assert [e.text[: s.context_chars].count(chat.START) for s, e in zip(spans, examples)] == [2, 4]
     assert chat.conversation_digests(table.limit(0)).count() == 0
 
 
@@ -241,6 +268,18 @@ def test_urls_follow_the_longest_rule_then_the_list(spark):
         6: ("good.b.com", "/p/1", "good.b.com/p/", "allow"),
     }
     assert url_filter.judged_urls(pages, blocked.limit(0)).filter("verdict = 'block'").count() == 0
+    assert url_filter.judged_urls(pages.selectExpr("*", "1 AS host", "'x' AS block", "2 AS w0"), blocked).count() == len(urls)
+
+
+def test_filter_grows_with_the_list(spark):
+    listed = spark.range(60_000).select(F.concat(F.lit("http://h/"), "id").alias("listed_url"))
+    blocks = 60_000 // url_filter.URLS_PER_BLOCK + 1
+    pages = spark.range(30_000, 90_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h/"), "id").alias("url"))
+    words = url_filter.bloom_filter(listed, blocks)
+    assert words.count() == blocks
+    filled = words.select(F.avg(sum(F.bit_count("w%d" % i) for i in range(url_filter.WORDS)) / 512)).first()[0]
+    assert filled < 0.6
+    assert url_filter.judged_urls(pages, listed).filter("verdict = 'block'").count() == 30_000
 
 
 def test_repeated_lines_stay_once(spark, nothing):
@@ -288,3 +327,27 @@ def test_many_versions_of_one_line_stay_once(spark):
         rows.append((k, " ".join(words)))
     out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert [r.doc_id for r in out.filter("removed_lines = 0").collect()] == [0]
+
+
+def test_crowded_hashes_lose_no_link(spark, monkeypatch):
+    """Many versions of a few texts that share a passage, with blocks so small that most pairs are in different ones."""
+    rng = random.Random(23)
+    passage, texts = invented(rng, 60), []
+    for _ in range(6):
+        words = (invented(rng, 60) + " " + passage).split()
+        for k in range(25):
+            words = words[:]
+            if k % 3:
+                words[rng.randrange(60)] = invented(rng, 1) + "x"
+            texts.append(" ".join(words))
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 6 <= len(set(group)) < 100
+    monkeypatch.setattr(near_copies, "BLOCK", 4)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(documents).collect()} == dict(enumerate(group))

@@ -88,4 +88,4 @@ def test_no_pages(spark, scratch_dir):
 def test_folders_are_named_as_spark_names_them(scratch_dir):
     for name in (scratch_dir, "file:" + scratch_dir, "file://" + scratch_dir):
         assert files.file_system(name)[1] == scratch_dir
-    assert files.file_system("s3a://bucket/some/folder")[1] == files.file_system("s3://bucket/some/folder")[1] == "bucket/some/folder"
+    assert files.file_system("s3a://bucket/some/folder?region=eu-west-1")[1] == "bucket/some/folder"
