@@ -351,3 +351,10 @@ def test_crowded_hashes_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 4)
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(documents).collect()} == dict(enumerate(group))
+
+
+def test_a_thousand_versions_of_a_short_line_stay_once(spark):
+    lines = ["line %d of the text" % i for i in range(1000)] + ["something else entirely stands here now"]
+    documents = spark.createDataFrame([(i, "\n".join(lines[i::40])) for i in range(40)], "doc_id long, text string")
+    left = [line for r in line_dedup.without_repeated_lines(documents).collect() for line in r.text.split("\n") if line]
+    assert sorted(left) == ["line 0 of the text", "something else entirely stands here now"]
