@@ -4,6 +4,8 @@ A dimension (product catalog, per-partition offsets, a handful of totals) is
 broadcast only after counting that it holds at most ``max_rows`` rows; the
 count stops reading once the bound is passed. Larger inputs fall back to a
 shuffled join, which adaptive execution can still re-plan or split for skew.
+
+A dimension computed from a large table is saved before it is counted, so it is computed once.
 """
 
 from __future__ import annotations
@@ -13,13 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sources.storage import versions
+from shoplens.sources.storage import reliable_checkpoint, versions
 
 # Largest dimension broadcast to every task. The product catalog stops at
 # 20,000 rows per the source, so a bound of 1M rows leaves ample margin while
 # keeping the broadcast well under executor memory.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# A dimension read from more files than this is taken to be computed from a large table.
+STORED_FILES = 100
 
 # Proven bounds, by (plan, input files): a dimension is counted once until its files change.
 _BOUNDS: dict[tuple, bool] = {}
@@ -42,6 +46,8 @@ def join_dimension(
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension when its size is proven small."""
+    if len(dim.inputFiles()) > STORED_FILES:
+        dim = reliable_checkpoint(dim)
     if has_at_most(dim, max_rows):
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)

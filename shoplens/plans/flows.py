@@ -45,7 +45,7 @@ def gross_to_net_revenue(t: Tables) -> DataFrame:
         _sum_where(F.lit(True), "value").alias("ordered_value"),
         _sum_where(status == "cancelled", "value").alias("cancelled_value"),
         _sum_where(status == "processing", "value").alias("processing_value"),
-        _sum_where(~status.isin("cancelled", "processing", COMPLETED), "value").alias("other_value"),
+        _sum_where(~F.coalesce(status.isin("cancelled", "processing", COMPLETED), F.lit(False)), "value").alias("other_value"),
         _sum_where(completed, "value").alias("completed_value"),
         _sum_where(completed & F.col("returned"), "value").alias("returned_value"),
     )
@@ -58,8 +58,8 @@ def restate_revenue(t: Tables) -> DataFrame:
     orders = t.orders.select("order_id", "order_date", "status").join(latest, "order_id", "left").select(
         "order_id",
         "order_date",
-        (F.col("status") == COMPLETED).alias("reported"),
-        (F.coalesce("logged", "status") == COMPLETED).alias("restated"),
+        F.col("status").eqNullSafe(COMPLETED).alias("reported"),
+        F.coalesce("logged", "status").eqNullSafe(COMPLETED).alias("restated"),
     )
     orders = _order_values(orders.filter("reported OR restated"), t.order_items)
     months = orders.groupBy(month_label("order_date").alias("month")).agg(

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
-from shoplens.plans import accounts, anomalies, insights_sql, intervals, retention, returns, sketches
+from shoplens.operators import joins
+from shoplens.plans import accounts, anomalies, flows, insights_sql, intervals, retention, returns, sketches
 from shoplens.sources.commerce import load_tables, read_table
 from shoplens.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, STATUS_LOG, Tables
 
@@ -61,6 +62,32 @@ def test_status_in_force_on_the_day_of_return(spark):
     )
 
 
+def test_orders_without_a_status_are_in_one_part(spark):
+    orders = [(1, 1, day(0), None, None), (2, 1, day(0), "completed", None), (3, 1, day(1), "cancelled", None)]
+    lines = [(n, n, 1, n, Decimal("1.00")) for n in (1, 2, 3)]
+    log = [(1, 1, "completed", at(3), "web"), (2, 3, "cancelled", at(3), "web")]
+    t = Tables(
+        orders=spark.createDataFrame(orders, ORDERS),
+        order_items=spark.createDataFrame(lines, ORDER_ITEMS),
+        returns=spark.createDataFrame([], RETURNS),
+        status_log=spark.createDataFrame(log, STATUS_LOG),
+    )
+    split = flows.gross_to_net_revenue(t).first()
+    assert (split.ordered_value, split.cancelled_value, split.other_value, split.completed_value) == (6, 3, 1, 2)
+    restated = flows.restate_revenue(t).first()
+    assert (restated.reported_revenue, restated.restated_revenue, restated.orders_added, restated.orders_removed) == (2, 3, 1, 0)
+
+
+def test_small_side_from_many_files_asks_for_no_file(spark, scratch_dir, monkeypatch):
+    spark.range(200).repartition(12).write.parquet(scratch_dir + "/many")
+    asked = []
+    monkeypatch.setattr(joins, "STORED_FILES", 10)
+    monkeypatch.setattr(joins, "versions", lambda spark, paths: asked.extend(paths) or tuple(paths))
+    small = spark.read.parquet(scratch_dir + "/many").groupBy((F.col("id") % 5).alias("k")).count()
+    joined = joins.join_dimension(spark.range(5).withColumnRenamed("id", "k"), small, "k")
+    assert joined.count() == 5 and len(asked) == 0
+
+
 def test_linked_accounts_are_the_closest(spark, sf001):
     """Against the distances of all pairs; at most one match in fifty may be missing."""
     market, shop = read_table(spark, sf001, "shop_market_accounts"), load_tables(spark, sf001).customers
