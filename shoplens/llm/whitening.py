@@ -221,7 +221,8 @@ def whitened_in_steps(vectors: DataFrame, *, steps: int = 64, offset: int = 1_00
         F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x.try_cast("long")), s)), lambda d: F.try_multiply(d, d)
     )
     deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
-    rows = whitened(blocks, fitted).select("id", deviation.alias("deviation"), F.posexplode("whitened"))
+    rows = whitened(blocks, fitted).select("id", deviation.alias("deviation"), "whitened")  # once per vector, not per component
+    rows = rows.select("id", "deviation", F.posexplode("whitened"))
     shares = F.array(*[F.lit(float(e)) for e in fitted.explained])
     return rows.select(
         F.col("id").alias("vec_id"),
