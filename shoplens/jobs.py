@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.labels import utc_day
 
 from shoplens.plans import accounts, analyses, anomalies, approx, baskets, customers, demand, facts, flows, intervals, models, quality
-from shoplens.plans import retention, returns, sketches, status, trends, warehouse
+from shoplens.plans import prospects, retention, returns, sketches, status, trends, visits, warehouse
 from shoplens.sources import commerce, generate, versioned
 from shoplens.sources.storage import job_folder
 from shoplens.streaming import jobs as streams
@@ -320,6 +320,17 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     return demand.recommend_products(_tables(spark, folder))
 
 
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return prospects.customer_value_forecast(_tables(spark, folder))
+
+
+# --- visits ---------------------------------------------------------------------------
+
+
+def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.event_sessions(commerce.read_table(spark, folder, "events"))
+
+
 # --- merges and upserts --------------------------------------------------------------
 
 
@@ -380,6 +391,11 @@ def stream_current_order_status(spark: SparkSession, folder: str) -> DataFrame:
     return streams.current_order_status(spark, folder, base + "/result", base + "/checkpoint")
 
 
+def stream_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    base = job_folder(spark, "stream_fulfilment_times", folder)
+    return streams.fulfilment_times(spark, folder, base + "/result", base + "/checkpoint")
+
+
 def stream_daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = job_folder(spark, "stream_daily_status_counts", folder)
     return streams.daily_status_counts(spark, folder, base + "/result", base + "/checkpoint")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for waiting times, returns by status and revenue anomalies, default parameters."""
+"""Reference SQL (DuckDB dialect) for visits, waiting times, returns by status and revenue anomalies, default parameters."""
 
 REPEAT_PURCHASE_SURVIVAL = """
 WITH o AS (
@@ -51,3 +51,20 @@ m AS (
 s AS (SELECT *, greatest(list_median(list_transform(around, lambda v: abs(v - expected))), expected / 10) AS spread FROM m)
 SELECT category, day, revenue, expected, IF(revenue > expected, 'high', 'low')
 FROM s WHERE expected > 0 AND abs(revenue - expected) > 6 * spread"""
+
+EVENT_SESSIONS = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+p AS (
+  SELECT *, CASE WHEN ts - LAG(ts) OVER (PARTITION BY user_id ORDER BY ts) <= INTERVAL 30 MINUTES THEN 0 ELSE 1 END AS opens FROM e
+),
+v AS (SELECT *, SUM(opens) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM p)
+SELECT user_id, MIN(ts), MAX(ts), COUNT(*), COUNT(*) FILTER (WHERE event_type = 'purchase') FROM v GROUP BY user_id, visit"""
+
+FULFILMENT_TIMES = """
+WITH f AS (
+  SELECT order_id, MIN(changed_at) FILTER (WHERE lower(trim(status)) = 'processing') AS started_at,
+         MIN(changed_at) FILTER (WHERE lower(trim(status)) = 'completed') AS completed_at
+  FROM shop_order_status_log GROUP BY 1
+)
+SELECT *, (epoch_us(completed_at) - epoch_us(started_at)) / 3600000000 AS hours FROM f
+WHERE started_at IS NOT NULL AND completed_at IS NOT NULL"""

@@ -84,7 +84,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "shop_order_status_log": STATUS_LOG,
 }
 
-# Exports of sales channels beside the shop; only jobs that need them read them.
+# Exports of sales channels and of the site beside the shop; only jobs that need them read them.
 CHANNEL_SCHEMAS: dict[str, T.StructType] = {
     "shop_market_accounts": T.StructType(
         [
@@ -95,6 +95,16 @@ CHANNEL_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("opened_date", T.DateType()),
         ]
     ),
+    "events": T.StructType(
+        [
+            T.StructField("event_id", T.LongType()),
+            T.StructField("ts", T.TimestampNTZType()),
+            T.StructField("user_id", T.LongType()),
+            T.StructField("event_type", T.StringType()),
+            T.StructField("value", T.DoubleType()),
+            T.StructField("props", T.StringType()),
+        ]
+    ),
 }
 
 

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from shoplens.tables import SCHEMAS
+from shoplens.tables import CHANNEL_SCHEMAS, SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -57,9 +57,9 @@ def scratch_dir():
 
 
 def duck_rows(folder: str, sql: str, frames: dict | None = None):
-    """Run reference SQL in DuckDB over the six tables of ``folder`` (or given Arrow tables)."""
+    """Run reference SQL in DuckDB over the tables of ``folder`` (or given Arrow tables)."""
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, *CHANNEL_SCHEMAS] if frames is None else SCHEMAS:
         if frames is not None:
             con.register(name, frames[name])
         else:

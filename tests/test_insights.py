@@ -27,7 +27,7 @@ def at(n, hour=0):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["repeat_purchase_survival", "returns_by_status_at_return", "revenue_anomalies"])
+@pytest.mark.parametrize("name", ["repeat_purchase_survival", "returns_by_status_at_return", "revenue_anomalies", "event_sessions"])
 def test_matches_reference_sql(spark, data_root, name, which):
     folder = "%s/%s" % (data_root, which)
     assert_same_rows(getattr(jobs, name)(spark, folder), duck_rows(folder, getattr(insights_sql, name.upper())))
