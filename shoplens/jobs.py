@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.labels import utc_day
 
-from shoplens.plans import accounts, analyses, anomalies, approx, baskets, customers, demand, facts, flows, intervals, models, quality
-from shoplens.plans import prospects, retention, returns, sketches, status, trends, visits, warehouse
+from shoplens.plans import accounts, analyses, anomalies, approx, baskets, communities, customers, demand, facts, flows, intervals
+from shoplens.plans import models, prospects, quality, retention, returns, sketches, status, trends, visits, warehouse
 from shoplens.sources import commerce, generate, versioned
 from shoplens.sources.storage import job_folder
 from shoplens.streaming import jobs as streams
@@ -450,6 +450,10 @@ def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.frequent_itemsets(_tables(spark, folder))
 
 
+def product_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return communities.product_communities(_tables(spark, folder))
+
+
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.customer_kmeans_segments(_tables(spark, folder))
 

@@ -45,6 +45,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of ``job`` and read it back.
+
+    For steps repeated many times: a checkpoint keeps the conditions that Spark has derived about its columns, and they
+    multiply from step to step until planning takes longer than the work.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def versions(spark: SparkSession, paths) -> tuple:
     """(path, length, modification time) of each file or folder named, one metadata call each.
 
