@@ -22,6 +22,9 @@ from shoplens.sources.storage import job_folder
 from shoplens.streaming import jobs as streams
 from shoplens.tables import SCHEMAS
 
+# Order ids that are stored, and rewritten, together: some 100 MB of orders.
+ORDERS_PER_RANGE = 5_000_000
+
 
 def _tables(spark: SparkSession, folder: str):
     return commerce.load_tables(spark, folder)
@@ -357,8 +360,8 @@ def apply_order_status_updates(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the orders one order date at a time into a versioned table, merging by order_id.
 
-    Increments are applied oldest date first, a year of them per rewrite of the
-    table. A date is recorded with its contents: rows that arrive late for a
+    Increments are applied oldest date first, a year of them at a time, each rewriting only
+    the ranges of order ids it has orders in. A date is recorded with its contents: rows that arrive late for a
     committed date make it pending again, and a rerun over unchanged orders writes nothing.
     """
     t = _tables(spark, folder)
@@ -369,7 +372,7 @@ def incremental_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     ids = {r.order_date: r.increment for r in days.orderBy("order_date").collect()}
     named = spark.createDataFrame(list(ids.items()), days.schema)
     updates = t.orders.join(F.broadcast(named), "order_date").select(*t.orders.columns, "increment")
-    return versioned.upsert_increments(spark, target, updates, list(ids.values()), "order_id", batch_size=366)
+    return versioned.upsert_increments(spark, target, updates, list(ids.values()), "order_id", batch_size=366, range_size=ORDERS_PER_RANGE)
 
 
 # --- streams ------------------------------------------------------------------------------

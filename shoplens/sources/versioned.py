@@ -7,6 +7,9 @@ applied. Readers take the newest committed version; a version whose commit
 record was never written (the job stopped first) is simply not visible, so a
 restart redoes exactly the uncommitted work. Commit records are appended by a
 Spark job, whose output committer publishes them only on success.
+
+An upsert may keep the table in ranges of its key. Such a version holds only the
+ranges that changed, and readers take each range from the newest version that has it.
 """
 
 from __future__ import annotations
@@ -18,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.sources.storage import reliable_checkpoint
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("data", T.StringType()),
         T.StructField("increments", T.ArrayType(T.StringType())),
+        T.StructField("ranges", T.ArrayType(T.LongType())),  # key ranges it holds; null: the whole table
     ]
 )
 
@@ -45,9 +51,17 @@ def commit_log(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(_LOG_SCHEMA).json(path)
 
 
-def _latest(spark: SparkSession, target: str):
-    rows = commit_log(spark, target).orderBy(F.col("version").desc()).limit(1).collect()
-    return rows[0] if rows else None
+def _folders(spark: SparkSession, target: str) -> dict[int | None, str]:
+    """Where the current rows are, by key range; a table not kept in ranges has one folder, under None."""
+    folders: dict[int | None, str] = {}
+    for r in commit_log(spark, target).orderBy("version").collect():  # one row per version
+        data = "%s/%s" % (target.rstrip("/"), r.data)
+        if r.ranges is None:
+            folders = {None: data}
+        else:
+            folders.pop(None, None)
+            folders |= {n: "%s/key_range=%d" % (data, n) for n in r.ranges}
+    return folders
 
 
 def committed_increments(spark: SparkSession, target: str) -> set[str]:
@@ -58,20 +72,23 @@ def committed_increments(spark: SparkSession, target: str) -> set[str]:
 
 def read_current(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The newest committed version, or None when the table has none."""
-    latest = _latest(spark, target)
-    if latest is None:
+    folders = _folders(spark, target)
+    if not folders:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(target.rstrip("/") + "/" + latest.data)
+    return reader.parquet(*folders.values())
+
 
+def commit(spark: SparkSession, target: str, df: DataFrame, increments: Sequence[str] = (), ranges: Sequence[int] | None = None) -> int:
+    """Write ``df`` as the next version and record it; returns the new version number.
 
-def commit(spark: SparkSession, target: str, df: DataFrame, increments: Sequence[str] = ()) -> int:
-    """Write ``df`` as the next version and record it; returns the new version number."""
-    latest = _latest(spark, target)
-    version = 1 if latest is None else latest.version + 1
+    With ``ranges``, ``df`` holds only those key ranges, numbered in its column ``key_range``.
+    """
+    version = (commit_log(spark, target).agg(F.max("version")).first()[0] or 0) + 1
     data = "v%08d-%s" % (version, uuid.uuid4().hex)
-    df.write.parquet(target.rstrip("/") + "/" + data)
-    record = spark.createDataFrame([(version, data, list(increments))], _LOG_SCHEMA)
+    writer = df.write if ranges is None else df.write.partitionBy("key_range")
+    writer.parquet(target.rstrip("/") + "/" + data)
+    record = spark.createDataFrame([(version, data, list(increments), ranges)], _LOG_SCHEMA)
     record.coalesce(1).write.mode("append").json(_log_path(target))
     return version
 
@@ -99,6 +116,26 @@ def update_in_place(spark: SparkSession, target: str, change: Callable[[DataFram
     return read_current(spark, target)
 
 
+def _merged(current: DataFrame | None, latest: DataFrame, key: str) -> DataFrame:
+    if current is None:
+        return latest
+    return current.join(latest.select(key), key, "left_anti").unionByName(latest.select(*current.columns))
+
+
+def _merge_ranges(spark: SparkSession, target: str, latest: DataFrame, key: str, size: int, increments: Sequence[str]) -> None:
+    number = F.floor(F.col(key) / F.lit(size)).cast("long").alias("key_range")
+    folders = _folders(spark, target)
+    if None in folders:  # not in ranges so far: all of it moves into them
+        latest = _merged(read_current(spark, target), latest, key)
+        folders = {}
+    latest = reliable_checkpoint(latest)
+    touched = sorted(r.key_range for r in latest.select(number).distinct().collect())
+    held = [folders[n] for n in touched if n in folders]
+    rows = _merged(spark.read.schema(latest.schema).parquet(*held) if held else None, latest, key)
+    # in key order, a task writes one range or two, and a reader can skip row groups by key
+    commit(spark, target, rows.repartitionByRange(key).withColumn("key_range", number), increments, touched)
+
+
 def upsert_increments(
     spark: SparkSession,
     target: str,
@@ -109,6 +146,7 @@ def upsert_increments(
     increment_col: str = "increment",
     batch_size: int | None = None,
     stop_after_batches: int | None = None,
+    range_size: int | None = None,
 ) -> DataFrame:
     """Merge increments into the table by ``key``, in the order of ``sequence``.
 
@@ -119,6 +157,9 @@ def upsert_increments(
     the row of the latest increment wins for each key, then the table keeps its
     rows whose key the batch does not name and takes the batch's rows.
     ``stop_after_batches`` ends the run early, as a stop between batches would.
+
+    With ``range_size`` the table is kept in ranges of that many values of an integer ``key``, and a batch rewrites only
+    the ranges that it has rows for.
     """
     done = committed_increments(spark, target)
     pending = [str(i) for i in sequence if str(i) not in done]
@@ -135,12 +176,10 @@ def upsert_increments(
         )
         newest = F.max(F.struct("seq", *columns)).alias("_r")
         latest = rows.groupBy(key).agg(newest).select("_r.*").drop("seq")
-        current = read_current(spark, target)
-        if current is None:
-            merged = latest
+        if range_size is None:
+            commit(spark, target, _merged(read_current(spark, target), latest, key), batch)
         else:
-            merged = current.join(latest.select(key), key, "left_anti").unionByName(latest.select(*current.columns))
-        commit(spark, target, merged, batch)
+            _merge_ranges(spark, target, latest, key, range_size, batch)
         batches += 1
     current = read_current(spark, target)
     if current is None:

@@ -96,6 +96,25 @@ def test_upsert_replaces_existing_rows(spark, scratch_dir):
     assert sorted(out.collect()) == [(1, "c"), (2, "b"), (3, "d")]
 
 
+def test_upsert_rewrites_only_the_ranges_it_touches(spark, odd, scratch_dir):
+    orders = commerce.load_tables(spark, odd).orders
+    low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    size = (high - low) // 8
+    target = scratch_dir + "/orders"
+    versioned.commit(spark, target, orders.limit(5))  # not kept in ranges yet
+    first = orders.withColumn("increment", F.lit("all"))
+    assert versioned.upsert_increments(spark, target, first, ["all"], "order_id", range_size=size).exceptAll(orders).isEmpty()
+    before = set(versioned.read_current(spark, target).inputFiles())
+
+    late = orders.filter(F.col("order_id") == high).withColumn("status", F.lit("late")).withColumn("increment", F.lit("late"))
+    result = versioned.upsert_increments(spark, target, late, ["late"], "order_id", range_size=size)
+    expected = orders.withColumn("status", F.when(F.col("order_id") == high, "late").otherwise(F.col("status")))
+    assert result.count() == orders.count() and result.exceptAll(expected).isEmpty()
+    number = high // size
+    assert before - set(result.inputFiles()) == {f for f in before if "/key_range=%d/" % number in f}
+    assert len({f.split("/key_range=")[1].split("/")[0] for f in before}) >= 8
+
+
 def test_status_update_in_place_is_idempotent(spark, odd, scratch_dir):
     t = commerce.load_tables(spark, odd)
     target = scratch_dir + "/orders"
