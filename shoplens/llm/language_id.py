@@ -28,14 +28,12 @@ from sentencepiece import SentencePieceProcessor
 from shoplens.llm.tables import join_ids, saved, set_aside
 from shoplens.llm.words import SpanHasher, Words, slices
 
-TRAIN_DOCUMENTS = 3_000  # labelled texts to learn from in each language, about; more hardly changes the result
 ROUNDS = 3
 CHUNK = 32
 LONGEST_PIECE = 12
 OTHER_BYTE = 1e-6  # probability of a byte that no piece covers, alike for all languages
 PRIOR_COUNT = 0.05
 CONFIDENT_WORDS = 20  # longer texts are scored as if they had so many words, so the score stays a measure of mixture
-USUAL_DOCUMENTS = 500  # held-out texts that show how well texts of a language fit it, about
 FOREIGN_FIT = 3.0  # a text this far below the usual log probability per letter (20 times less likely) is in no known language
 CACHE_WORDS = 1_000_000
 _FILTER_BITS = 20
@@ -190,16 +188,17 @@ def _some_of_each_language(rows: DataFrame, documents: int) -> DataFrame:
     return join_ids(rows, limits, "lang", "inner").filter(place <= F.col("last")).select("lang", "text")
 
 
-def train(labelled: DataFrame, vocabulary: str, *, documents: int = TRAIN_DOCUMENTS, rounds: int = ROUNDS) -> LanguageModel | None:
+def train(labelled: DataFrame, vocabulary: str, *, documents: int | None = None, rounds: int = ROUNDS) -> LanguageModel | None:
     """Learn piece probabilities from ``text`` and ``lang``; None if no row has both.
 
-    Learns from about ``documents`` rows of each language, chosen by a hash of the
-    text, and from all rows of a language that has fewer, so that rare languages
-    are learned in a corpus of any size.
+    Learns from all rows. With ``documents``, it learns from about so many of each
+    language, chosen by a hash of the text, and from all rows of a language that has fewer.
     """
     spark = labelled.sparkSession
     rows = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    words = _some_of_each_language(rows, documents).mapInArrow(_word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    if documents is not None:
+        rows = _some_of_each_language(rows, documents)
+    words = rows.mapInArrow(_word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = saved(words, "language_words")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
     if not languages:
@@ -297,9 +296,9 @@ def predicted_languages(documents: DataFrame, vocabulary: str | None = None) ->
 
 
 def _usual_fits(documents: DataFrame, model: LanguageModel | None) -> dict[str, float]:
-    """The median ``fit`` of held-out texts, for each language that has some."""
+    """The median ``fit`` of all held-out texts, for each language that has some."""
     rows = documents.filter(is_held_out("doc_id") & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    rows = _some_of_each_language(rows.select(F.col("lang").cast("string"), F.col("text").cast("string")), USUAL_DOCUMENTS)
+    rows = rows.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     found = identify(rows, model, keep=("lang",)).filter("lang = lang_pred")
     return {r.lang: r.fit for r in found.groupBy("lang").agg(F.percentile_approx("fit", 0.5).alias("fit")).collect()}
 

@@ -193,6 +193,20 @@ def test_rare_languages_are_learned_in_a_large_corpus(spark):
     assert model.languages == ["aa", "bb", "cc"]
 
 
+def test_languages_are_learned_and_measured_on_all_texts(spark):
+    rng = random.Random(29)
+    rows = [(i, invented(rng, 1 + i % 9), "aa") for i in range(4500)]  # made-up texts of one language
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = language_id.train(documents, vocabulary, rounds=1)
+    words = Counter(word for _, text, _ in rows for word in text.split())
+    counted = spark.createDataFrame([(" ".join([word] * n), "aa") for word, n in words.items()], "text string, lang string")
+    assert abs(model.chance - language_id.train(counted, vocabulary, rounds=1).chance).max() < 1e-12
+    held_out = documents.filter(language_id.is_held_out("doc_id"))
+    fits = sorted(r.fit for r in language_id.identify(held_out, model).collect())
+    assert len(fits) > 1000 and language_id._usual_fits(documents, model) == {"aa": fits[(len(fits) - 1) // 2]}
+
+
 def test_texts_in_languages_not_learned_go(spark):
     rng = random.Random(23)
     parts = {"aa": ["the", "and", "ing", "er", "th"], "bb": ["der", "und", "sch", "ei", "lich"]}
