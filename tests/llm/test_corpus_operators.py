@@ -309,6 +309,13 @@ def test_repeated_lines_stay_once(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_a_line_is_described_alike_in_every_corpus(spark):
+    rng = random.Random(31)
+    documents = spark.createDataFrame([(i, invented(rng, 30)) for i in range(50)], "doc_id long, text string")
+    one = documents.filter("doc_id = 7")
+    assert line_dedup.line_sketches(one).collect() == line_dedup.line_sketches(documents).filter("doc_id = 7").collect()
+
+
 def test_short_lines_and_lines_without_spaces_stay_once(spark):
     rows = [(1, "Read more\n这是一个没有空格的完整句子"), (2, "read more!\nown\n这是一个没有空格的完整句子"), (3, "more read\n \n")]
     out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
