@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exact import mean, money, pct
 from shoplens.functions.labels import month_label
-from shoplens.operators.joins import join_dimension
+from shoplens.operators.joins import join_dimension, join_large, row_count
 from shoplens.operators.positions import global_tiles
 from shoplens.plans import facts
 from shoplens.tables import COMPLETED, Tables
@@ -150,7 +150,7 @@ def order_categories(t: Tables) -> DataFrame:
     """
     items = t.order_items.select("order_id", "product_id")
     orders = t.orders.select("order_id", (F.col("status") == COMPLETED).alias("completed"))
-    lines = items.join(orders.hint("merge"), "order_id")  # the distinct below reuses this partitioning
+    lines = join_large(items, orders.hint("merge"), "order_id", rows=row_count(t.order_items))  # the distinct below reuses this partitioning
     lines = join_dimension(lines, t.products.select("product_id", "category"), "product_id")
     return lines.select("order_id", "category", "completed").distinct()
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplens.operators import joins
 from shoplens.operators.positions import global_positions, global_running_total, global_tiles
-from shoplens.plans import analyses, customers, facts, quality, returns, status, trends
-from shoplens.sources.commerce import load_tables
+from shoplens.plans import accounts, analyses, customers, facts, flows, models, quality, returns, status, trends, warehouse
+from shoplens.sources.commerce import load_tables, read_table
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
@@ -95,3 +96,13 @@ def test_tiles_with_a_hot_value_match_ntile(spark):
         acc += r.v or 0
         assert r.s == acc
     assert {r.grand for r in run} == {acc}
+
+
+@pytest.mark.parametrize("query", [flows.revenue_cube])
+def test_larger_tables_get_more_tasks_not_larger_ones(shop, monkeypatch, query):
+    expected = sorted(map(repr, query(shop).collect()))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    parts = -(-shop.order_items.count() // 500)
+    result = query(shop)
+    assert ", %d)" % parts in result._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, result.collect())) == expected
