@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exact import mean, pct
 from shoplens.functions.labels import month_label, utc_day
+from shoplens.operators.joins import join_large, row_count
 from shoplens.operators.positions import global_positions
 from shoplens.plans.facts import LINE_COLUMNS, counted_lines, order_revenue, with_products
 from shoplens.plans.status import events, latest_status
@@ -28,7 +29,7 @@ def _sum_where(condition: Column, amount: str) -> Column:
 
 def _order_values(orders: DataFrame, items: DataFrame) -> DataFrame:
     """``orders`` that have lines, with ``value``: the exact sum over their lines, taken once per item_id."""
-    lines = items.select(*LINE_COLUMNS).join(orders.hint("merge"), "order_id").distinct()
+    lines = join_large(items.select(*LINE_COLUMNS), orders.hint("merge"), "order_id", rows=row_count(items)).distinct()
     return lines.groupBy(*orders.columns).agg(F.sum(F.col("quantity") * F.col("unit_price")).cast(MONEY).alias("value"))
 
 

@@ -98,7 +98,7 @@ def test_tiles_with_a_hot_value_match_ntile(spark):
     assert {r.grand for r in run} == {acc}
 
 
-@pytest.mark.parametrize("query", [flows.revenue_cube])
+@pytest.mark.parametrize("query", [flows.revenue_cube, flows.gross_to_net_revenue])
 def test_larger_tables_get_more_tasks_not_larger_ones(shop, monkeypatch, query):
     expected = sorted(map(repr, query(shop).collect()))
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
