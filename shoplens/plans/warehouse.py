@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.labels import month_label
-from shoplens.operators.joins import join_dimension
+from shoplens.operators.joins import join_dimension, join_large, row_count
 from shoplens.plans.facts import LINE_COLUMNS, buyer_totals
 from shoplens.plans.quality import DOMAINS
 from shoplens.tables import Tables
@@ -56,7 +56,8 @@ def build_sales_warehouse(t: Tables, folder: str) -> DataFrame:
     known = customers.select(F.col("customer_id").alias("known_customer"), "segment")
     orders = t.orders.withColumn("shipping_country", unified("shipping_country", COUNTRIES))
     orders = orders.join(known, F.col("customer_id") == F.col("known_customer"), "left").drop("customer_id")
-    lines = t.order_items.select(*LINE_COLUMNS).join(orders.withColumn("placed", F.lit(True)), "order_id", "left").distinct()
+    orders = orders.withColumn("placed", F.lit(True))
+    lines = join_large(t.order_items.select(*LINE_COLUMNS), orders, "order_id", "left", rows=row_count(t.order_items)).distinct()
     # both outputs come from one stored join
     lines = _stored(lines, folder + "/lines_with_orders")
     _stored(lines.filter("placed IS NULL").select(*LINE_COLUMNS), folder + "/lines_without_order")

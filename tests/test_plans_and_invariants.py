@@ -106,3 +106,10 @@ def test_larger_tables_get_more_tasks_not_larger_ones(shop, monkeypatch, query):
     result = query(shop)
     assert ", %d)" % parts in result._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(repr, result.collect())) == expected
+
+
+def test_warehouse_lines_are_spread_by_their_number(spark, shop, monkeypatch, scratch_dir):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    warehouse.build_sales_warehouse(shop, scratch_dir)
+    parts = -(-shop.order_items.count() // 500)
+    assert len(spark.read.parquet(scratch_dir + "/lines_with_orders").inputFiles()) > parts // 2 > 8
