@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import join_large, row_count
+
 MAX_EDITS = 2
+PLACES = 50  # where an account meets customers, about
 _WHITE = " \t\n\r\f\x0b\u00a0\u3000"
 
 
@@ -56,7 +59,10 @@ def link_similar_accounts(accounts: DataFrame, customers: DataFrame) -> DataFram
     A match is missed only if one of its edits is to the @ itself and another changes the name.
     """
     left, right = _person(accounts, "account_id"), _person(customers, "customer_id")
-    met = _meetings(left, "account_id", MAX_EDITS).join(_meetings(right, "customer_id", 0), "meet")
+    # of customers with equal name and email only the smallest id can be an answer
+    right = right.groupBy("name", "email", "local").agg(F.min("customer_id").alias("customer_id"))
+    rows = max(PLACES * row_count(accounts), 6 * row_count(customers))
+    met = join_large(_meetings(left, "account_id", MAX_EDITS), _meetings(right, "customer_id", 0), "meet", rows=rows)
     pairs = met.select("account_id", "customer_id").distinct()
     theirs = right.select("customer_id", F.col("name").alias("their_name"), F.col("email").alias("their_email"))
     compared = pairs.join(left, "account_id").join(theirs, "customer_id")

@@ -113,3 +113,14 @@ def test_warehouse_lines_are_spread_by_their_number(spark, shop, monkeypatch, sc
     warehouse.build_sales_warehouse(shop, scratch_dir)
     parts = -(-shop.order_items.count() // 500)
     assert len(spark.read.parquet(scratch_dir + "/lines_with_orders").inputFiles()) > parts // 2 > 8
+
+
+def test_customers_with_equal_name_and_email_are_compared_once(spark, sf001, shop, monkeypatch):
+    found = read_table(spark, sf001, "shop_market_accounts")
+    expected = sorted(accounts.link_similar_accounts(found, shop.customers).collect())
+    more = shop.customers.withColumn("customer_id", F.explode(F.array(*[F.col("customer_id") + k * 10**9 for k in range(20)])))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    links = accounts.link_similar_accounts(found, more)
+    assert "hashpartitioning(meet" in links._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[name" in links._jdf.queryExecution().executedPlan().toString()
+    assert sorted(links.collect()) == expected
