@@ -124,3 +124,8 @@ def test_customers_with_equal_name_and_email_are_compared_once(spark, sf001, sho
     assert "hashpartitioning(meet" in links._jdf.queryExecution().executedPlan().toString()
     assert "keys=[name" in links._jdf.queryExecution().executedPlan().toString()
     assert sorted(links.collect()) == expected
+
+
+@pytest.mark.parametrize("model", [models.repeat_purchase_propensity, models.return_risk_model])
+def test_models_join_the_order_lines_once(shop, model):
+    assert not any("shop_order_items" in f for f in model(shop).inputFiles())
