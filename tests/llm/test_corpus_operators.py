@@ -337,6 +337,24 @@ def test_every_pair_of_near_equal_lines_ends_in_one_group(spark, monkeypatch, me
     assert {r.doc_id: r.removed_lines for r in out.collect()} == {i: i % 2 for i in range(300)}
 
 
+def test_texts_of_unlike_lines_with_a_common_word_are_not_read(spark, monkeypatch):
+    rng = random.Random(41)
+    compared, saved = [], line_dedup.saved
+
+    def counted(df, job):
+        out = saved(df, job)
+        if job == "line_pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(line_dedup, "saved", counted)
+    rows = [(i, invented(rng, 30) + " internationalisation") for i in range(20)]
+    rows.append((20, rows[0][1] + " again"))
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.doc_id for r in out.filter("removed_lines = 1").collect()] == [20]
+    assert compared == [1]
+
+
 def test_many_versions_of_one_line_stay_once(spark):
     rng = random.Random(17)
     line = invented(rng, 20).split()
