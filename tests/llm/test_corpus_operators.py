@@ -355,6 +355,20 @@ def test_texts_of_unlike_lines_with_a_common_word_are_not_read(spark, monkeypatc
     assert compared == [1]
 
 
+def test_shuffles_of_each_saved_step_are_released(spark, monkeypatch):
+    option, released, saved = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], line_dedup.saved
+    before = spark.conf.get(option)
+
+    def watched(df, job):
+        released.append(spark.conf.get(option))
+        return saved(df, job)
+
+    monkeypatch.setattr(line_dedup, "saved", watched)
+    out = line_dedup.without_repeated_lines(spark.createDataFrame([(1, "one line\none line")], "doc_id long, text string"))
+    assert [r.text for r in out.collect()] == ["one line"]
+    assert set(released) == {"true"} and spark.conf.get(option) == before
+
+
 def test_many_versions_of_one_line_stay_once(spark):
     rng = random.Random(17)
     line = invented(rng, 20).split()
